@@ -77,7 +77,7 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnLike], name: str = "r
     adjacent positions in an unspecified but repeatable order.
     """
     ordered = sort_into_ranges(df, order, num_partitions)
-    part = (F.col(_MID) >> 33)
+    part = F.shiftright(F.col(_MID), 33)
     counts = ordered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n")).collect()
     offsets: dict[int, int] = {}
     running = 0
@@ -126,7 +126,7 @@ def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[s
     def accumulate(batches):
         carry = {name: 0 for name, _ in sum_items}
         for pdf in batches:
-            pdf[_PART] = pdf[_MID] >> 33
+            pdf[_PART] = pdf[_MID] // (1 << 33)
             for name, src in sum_items:
                 values = pdf[src].fillna(0).astype("int64")
                 cum = values.cumsum() + carry[name]
