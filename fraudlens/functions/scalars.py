@@ -46,9 +46,16 @@ def birth_date(dob: str | Column = "dob") -> Column:
 
 
 def age_at(ts: str | Column, dob: str | Column = "dob") -> Column:
-    """Completed years from the birth date to the timestamp (a 29 February birthday falls on 1 March)."""
-    born = birth_date(dob).cast("timestamp_ntz")
-    return F.timestamp_diff("YEAR", born, _col(ts)).cast("long")
+    """Completed years from the birth date to the timestamp (a 29 February birthday falls on 1 March).
+
+    Pure calendar arithmetic: the year difference, less one while the
+    timestamp's month and day precede the birthday's. No time-zone conversion.
+    """
+    born = birth_date(dob)
+    ts = _col(ts)
+    before_birthday = (F.month(ts) * 100 + F.dayofmonth(ts)) < (F.month(born) * 100 + F.dayofmonth(born))
+    years = F.year(ts) - F.year(born) - F.when(before_birthday, 1).otherwise(0)
+    return years.cast("long")
 
 
 def hour_of_day(ts: str | Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.session import materialize
+from fraudlens.session import materialize, ship_package
 
 ColumnLike = Union[str, Column]
 
@@ -117,6 +117,7 @@ def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[s
     partition accumulates its own slice with NumPy (Arrow batches); the per
     partition totals, one row each, become offsets.
     """
+    ship_package(df.sparkSession)
     ordered = sort_into_ranges(df, order, num_partitions)
     out_fields = list(ordered.schema.fields) + [T.StructField(_PART, T.LongType(), False)] + [
         T.StructField(name, T.LongType(), True) for name in sums]
