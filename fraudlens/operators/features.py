@@ -98,10 +98,45 @@ def window_features(df: DataFrame, card: str = "cc_num") -> DataFrame:
     })
 
 
-def build_features(transactions: DataFrame) -> DataFrame:
-    """The feature table: the 26 transaction columns plus 16 derived ones, one row per input row."""
-    base = row_features(with_event_time(transactions.select(*TRANSACTION_COLUMNS)))
-    return window_features(base).select(*FEATURE_TABLE_COLUMNS)
+def build_features(transactions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The feature table: the 26 transaction columns plus 16 derived ones, one row per input row.
+
+    ``carry`` names extra input columns passed through unchanged after the feature columns.
+    """
+    base = row_features(with_event_time(transactions.select(*TRANSACTION_COLUMNS, *carry)))
+    return window_features(base).select(*FEATURE_TABLE_COLUMNS, *carry)
+
+
+def new_row_cutoffs(new_rows: DataFrame) -> DataFrame:
+    """Per card with new rows: the earliest new ``trans_ts`` (``__cutoff``)."""
+    return new_rows.select("cc_num", scalars.trans_ts().alias("__ts")) \
+        .groupBy("cc_num").agg(F.min("__ts").alias("__cutoff"))
+
+
+def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Features of the new rows and of the history rows they change, as a full build over both would give.
+
+    Windows only look back, so a card's rows before its earliest new row keep
+    their features; the rows at or after it, and the new rows, are recomputed
+    from the card's whole history. Only cards with new rows are read again.
+    History rows come first in the combined input, so ties between a stored row
+    and a resent copy are ordered as in a full build over history then new rows.
+    """
+    new = new_rows.select(*TRANSACTION_COLUMNS)
+    cutoffs = new_row_cutoffs(new)
+    touched = history.select(*TRANSACTION_COLUMNS).join(cutoffs.select("cc_num"), "cc_num", "left_semi") \
+        .select(*TRANSACTION_COLUMNS)
+    both = touched.withColumn("__is_new", F.lit(False)).unionByName(new.withColumn("__is_new", F.lit(True)))
+    rebuilt = build_features(both, carry=["__is_new"]).join(cutoffs, "cc_num")
+    keep = F.col("__is_new") | (F.col("trans_ts") >= F.col("__cutoff"))
+    return rebuilt.where(keep).select(*FEATURE_TABLE_COLUMNS)
+
+
+def merge_restated(stored: DataFrame, restated: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The stored feature table with each touched card's rows from its cutoff on replaced by ``restated``."""
+    kept = stored.join(cutoffs, "cc_num", "left") \
+        .where(F.col("__cutoff").isNull() | (F.col("trans_ts") < F.col("__cutoff")))
+    return kept.select(*FEATURE_TABLE_COLUMNS).unionByName(restated.select(*FEATURE_TABLE_COLUMNS))
 
 
 def card_history_deviation(transactions: DataFrame) -> DataFrame:

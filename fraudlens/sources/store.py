@@ -78,13 +78,14 @@ class StoredTable:
         versions = self.versions()
         return f"{self.root}/{versions[-1]}" if versions else self.base
 
-    def read(self) -> DataFrame:
-        """The current snapshot plus the batches appended to it."""
+    def read(self, exclude_batch: str | None = None) -> DataFrame:
+        """The current snapshot plus the batches appended to it (optionally without one batch id)."""
         paths = []
         current = self.current_version_path()
         if current:
             paths.append(current)
-        paths.extend(f"{self.root}/{b}" for b in self.batches())
+        paths.extend(f"{self.root}/{b}" for b in self.batches()
+                     if exclude_batch is None or not b.endswith(f"-{exclude_batch}"))
         if not paths:
             raise FileNotFoundError(f"no committed data under {self.root}")
         frames = [self.spark.read.parquet(p) for p in paths]
@@ -123,5 +124,10 @@ class StoredTable:
         return True
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def _seq(name: str) -> int:
     return int(name.split("=", 1)[1])
