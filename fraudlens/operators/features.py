@@ -13,7 +13,7 @@ Frames follow the reference semantics:
   strict order (time, ``trans_num``) and exclude the current row.
 
 Cards much larger than the rest are split into time slices (see
-:func:`build_features`), so one card never has to fit in one task.
+:func:`sliced_window_features`), so one card never has to fit in one task.
 """
 
 from __future__ import annotations
@@ -98,13 +98,116 @@ def window_features(df: DataFrame, card: str = "cc_num") -> DataFrame:
     })
 
 
-def build_features(transactions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+# A card with more rows than this is split into time slices, so no task holds a whole hot card.
+HOT_CARD_ROWS = 1_000_000
+# Length of those slices; at least the longest trailing span (seven days).
+SLICE_SECONDS = 28 * DAY
+# Upper bound on the hot-card list kept in the plan (it is at most rows / HOT_CARD_ROWS long).
+MAX_HOT_CARDS = 100_000
+
+SLICE = "__slice"
+ROLE = "__role"
+CARRY_TOTALS, CARRY_CATEGORY, HALO, REAL = 0, 1, 2, 3
+
+
+def hot_cards(rows: DataFrame, threshold: int) -> list:
+    """Cards with more than ``threshold`` rows (map-side counted; the list is bounded by rows / threshold)."""
+    counts = rows.groupBy("cc_num").agg(F.count(F.lit(1)).alias("__n")) \
+        .where((F.col("__n") > F.lit(int(threshold))) & F.col("cc_num").isNotNull())
+    found = [r["cc_num"] for r in counts.select("cc_num").limit(MAX_HOT_CARDS + 1).collect()]
+    if len(found) > MAX_HOT_CARDS:
+        raise ValueError("too many hot cards; raise the hot-card threshold")
+    return found
+
+
+def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, card: str = "cc_num") -> DataFrame:
+    """The window features computed per (card, time slice) instead of per card.
+
+    Each slice is one window partition, so a card with a third of all rows is
+    spread over as many tasks as it has slices. A slice sees:
+
+    * its own rows;
+    * halo copies of the previous slice's last seven days, so every trailing
+      frame (at most seven days) is complete; halo rows are counted in frames
+      but never output;
+    * carry-in rows with the totals of all earlier slices: the amount sum and
+      count and the last time for the card, and the row count per category.
+      They sort first (NULL time) and feed the cumulative features, which thus
+      never need the card's full history in one place.
+    """
+    if slice_seconds < WEEK:
+        raise ValueError("slices must be at least as long as the longest trailing span")
+    width = F.lit(int(slice_seconds))
+    real = df.withColumns({SLICE: F.floor(F.col(SEC) / width).cast("long"), ROLE: F.lit(REAL)})
+    halo = real.where(F.col(SEC) >= (F.col(SLICE) + 1) * width - F.lit(WEEK)) \
+        .withColumns({SLICE: F.col(SLICE) + 1, ROLE: F.lit(HALO)})
+    per_category = real.groupBy(card, SLICE, "category").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(F.coalesce(F.col("amt"), F.lit(0.0))).alias("__amt"),
+        F.count("amt").alias("__nn"), F.max(SEC).alias("__last"))
+    per_slice = per_category.groupBy(card, SLICE).agg(
+        F.sum("__amt").alias("__amt"), F.sum("__nn").alias("__nn"), F.max("__last").alias("__last"))
+    earlier = Window.partitionBy(card).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_slice.select(
+        card, SLICE, F.lit(CARRY_TOTALS).alias(ROLE),
+        F.sum("__amt").over(earlier).alias("__c_amt"), F.sum("__nn").over(earlier).alias("__c_nn"),
+        F.max("__last").over(earlier).alias("__c_last"))
+    earlier_cat = Window.partitionBy(card, "category").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    categories = per_category.select(card, SLICE, "category", F.lit(CARRY_CATEGORY).alias(ROLE),
+                                     F.sum("__n").over(earlier_cat).alias("__c_cat"))
+    rows = real.unionByName(halo).unionByName(totals, allowMissingColumns=True) \
+        .unionByName(categories, allowMissingColumns=True)
+
+    keys = [card, SLICE]
+    role = F.col(ROLE)
+    counted = role >= F.lit(HALO)
+    one_if_counted = F.when(counted, F.lit(1))
+    amt_if_counted = F.when(counted, F.col("amt"))
+    amt_weight = F.when(role == REAL, F.coalesce(F.col("amt"), F.lit(0.0))) \
+        .when(role == CARRY_TOTALS, F.coalesce(F.col("__c_amt"), F.lit(0.0))).otherwise(F.lit(0.0))
+    nn_weight = F.when(role == REAL, F.col("amt").isNotNull().cast("long")) \
+        .when(role == CARRY_TOTALS, F.coalesce(F.col("__c_nn"), F.lit(0))).otherwise(F.lit(0))
+    cat_weight = F.when(role == REAL, F.lit(1)) \
+        .when(role == CARRY_CATEGORY, F.coalesce(F.col("__c_cat"), F.lit(0))).otherwise(F.lit(0))
+    history = _history(keys)
+    hist_sum = F.sum(amt_weight).over(history)
+    hist_n = F.sum(nn_weight).over(history)
+    prev_sec = F.coalesce(F.lag(SEC).over(_strict(keys)), F.max("__c_last").over(Window.partitionBy(*keys)))
+    out = rows.withColumns({
+        "time_since_last_tx_sec": (F.col(SEC) - prev_sec).cast("long"),
+        "tx_in_last_24h": F.count(one_if_counted).over(_trailing(keys, DAY)),
+        "tx_in_last_7d": F.count(one_if_counted).over(_trailing(keys, WEEK)),
+        "avg_amt_in_last_24h": F.avg(amt_if_counted).over(_trailing(keys, DAY)),
+        "avg_amt_in_last_7d": F.avg(amt_if_counted).over(_trailing(keys, WEEK)),
+        "avg_amt_historical": F.when(hist_n > 0, hist_sum / hist_n),
+        "category_tx_count": F.sum(cat_weight).over(_history([*keys, "category"])).cast("long"),
+        "tx_with_same_merch_in_last_1h": F.count(one_if_counted).over(_trailing([*keys, "merchant"], HOUR)),
+    }).where(role == REAL)
+    out = out.withColumn("category_tx_count", F.coalesce(F.col("category_tx_count"), F.lit(0).cast("long")))
+    return out.withColumns({
+        "ratio_to_avg_amt_in_last_7d": F.try_divide(F.col("amt"), F.col("avg_amt_in_last_7d")),
+        "ratio_to_avg_amt_in_last_24h": F.try_divide(F.col("amt"), F.col("avg_amt_in_last_24h")),
+        "amt_ratio_to_avg": F.try_divide(F.col("amt"), F.col("avg_amt_historical")),
+    })
+
+
+def build_features(transactions: DataFrame, carry: Sequence[str] = (), hot_card_rows: int | None = HOT_CARD_ROWS,
+                   slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """The feature table: the 26 transaction columns plus 16 derived ones, one row per input row.
 
-    ``carry`` names extra input columns passed through unchanged after the feature columns.
+    ``carry`` names extra input columns passed through unchanged after the
+    feature columns. Cards with more than ``hot_card_rows`` rows are computed
+    by :func:`sliced_window_features`; all other cards by plain per-card windows
+    (one exchange on ``cc_num``). ``hot_card_rows=None`` skips the check.
     """
     base = row_features(with_event_time(transactions.select(*TRANSACTION_COLUMNS, *carry)))
-    return window_features(base).select(*FEATURE_TABLE_COLUMNS, *carry)
+    columns = [*FEATURE_TABLE_COLUMNS, *carry]
+    hot = hot_cards(base, hot_card_rows) if hot_card_rows else []
+    if not hot:
+        return window_features(base).select(*columns)
+    is_hot = F.col("cc_num").isin(hot)
+    cold = window_features(base.where(F.col("cc_num").isNull() | ~is_hot)).select(*columns)
+    sliced = sliced_window_features(base.where(is_hot), slice_seconds).select(*columns)
+    return cold.unionByName(sliced)
 
 
 def new_row_cutoffs(new_rows: DataFrame) -> DataFrame:
