@@ -69,6 +69,42 @@ def sort_into_ranges(df: DataFrame, order: Sequence[ColumnLike], num_partitions:
     return materialize(ordered)
 
 
+def _offsets(ordered: DataFrame, groups: Sequence[str] = ()) -> tuple[dict[int, int], list]:
+    """One small job: rows and first local position per (partition, group).
+
+    Returns the global offset of each partition and, per group, its size and
+    first global position. The collected table has at most partitions + groups
+    rows, because each partition holds a contiguous range of the order.
+    """
+    part = F.shiftright(F.col(_MID), 33)
+    local = F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))
+    stats = ordered.groupBy(part.alias(_PART), *groups).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(local).alias("__first")).collect()
+    per_part: dict[int, int] = {}
+    for row in stats:
+        per_part[row[_PART]] = per_part.get(row[_PART], 0) + row["__n"]
+    offsets: dict[int, int] = {}
+    running = 0
+    for key in sorted(per_part):
+        offsets[key] = running
+        running += per_part[key]
+    by_group: dict[tuple, list] = {}
+    for row in stats:
+        key = tuple(row[g] for g in groups)
+        start = offsets[row[_PART]] + row["__first"] + 1
+        entry = by_group.setdefault(key, [0, start])
+        entry[0] += row["__n"]
+        entry[1] = min(entry[1], start)
+    if len(by_group) > MAX_BROADCAST_GROUPS:
+        raise ValueError(f"{len(by_group)} groups exceed the broadcast bound of {MAX_BROADCAST_GROUPS}")
+    return offsets, [(*key, size, first) for key, (size, first) in by_group.items()]
+
+
+def _position(offsets: dict[int, int]) -> Column:
+    part = F.shiftright(F.col(_MID), 33)
+    return (_offset_lookup(part, offsets) + F.col(_MID).bitwiseAND(F.lit(_LOW_BITS)) + 1).cast("long")
+
+
 def global_row_number(df: DataFrame, order: Sequence[ColumnLike], name: str = "row_pos",
                       num_partitions: int | None = None) -> DataFrame:
     """Add a 1-based position in the order of ``order``.
@@ -77,48 +113,52 @@ def global_row_number(df: DataFrame, order: Sequence[ColumnLike], name: str = "r
     adjacent positions in an unspecified but repeatable order.
     """
     ordered = sort_into_ranges(df, order, num_partitions)
-    part = F.shiftright(F.col(_MID), 33)
-    counts = ordered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets: dict[int, int] = {}
-    running = 0
-    for row in sorted(counts, key=lambda r: r[_PART]):
-        offsets[row[_PART]] = running
-        running += row["n"]
-    pos = _offset_lookup(part, offsets) + (F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))) + 1
-    return ordered.withColumn(name, pos.cast("long")).drop(_MID)
+    offsets, _ = _offsets(ordered)
+    return ordered.withColumn(name, _position(offsets)).drop(_MID)
 
 
-def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike],
-                       name: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """1-based rank within each group of ``groups`` by ``order``, ties broken arbitrarily.
+def rank_with_sizes(df: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike], name: str = "rank",
+                    num_partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """1-based rank within each group by ``order`` (ties broken arbitrarily), and a group-size table.
 
     The sort is global (groups first), so a group holding most rows still spans
-    many partitions. Each group's first global position comes from a small
-    per-group table, broadcast after checking its size.
+    many partitions. Group sizes and first positions come out of the same small
+    counting job and are joined back as a broadcast table of checked size.
     """
-    key = [F.col(g) for g in groups]
-    numbered = global_row_number(df, key + _cols(order), "__fl_gpos", num_partitions)
-    starts = numbered.groupBy(*groups).agg(F.min("__fl_gpos").alias("__fl_start"))
-    n_groups = starts.count()
-    if n_groups > MAX_BROADCAST_GROUPS:
-        raise ValueError(f"{n_groups} groups exceed the broadcast bound of {MAX_BROADCAST_GROUPS}")
-    renamed = starts.select(*[F.col(g).alias(f"__s_{g}") for g in groups], "__fl_start")
+    ordered = sort_into_ranges(df, [F.col(g) for g in groups] + _cols(order), num_partitions)
+    offsets, group_rows = _offsets(ordered, groups)
+    fields = [ordered.schema[g] for g in groups]
+    schema = T.StructType([T.StructField(f"__s_{f.name}", f.dataType, True) for f in fields]
+                          + [T.StructField("__size", T.LongType(), False),
+                             T.StructField("__start", T.LongType(), False)])
+    sizes = df.sparkSession.createDataFrame(group_rows, schema)
     cond = [F.col(g).eqNullSafe(F.col(f"__s_{g}")) for g in groups]
-    joined = numbered.join(F.broadcast(renamed), cond, "inner")
-    out = joined.withColumn(name, (F.col("__fl_gpos") - F.col("__fl_start") + 1).cast("long"))
-    return out.drop("__fl_gpos", "__fl_start", *[f"__s_{g}" for g in groups])
+    joined = ordered.withColumn("__pos", _position(offsets)).join(F.broadcast(sizes), cond, "inner")
+    ranked = joined.withColumn(name, (F.col("__pos") - F.col("__start") + 1).cast("long")) \
+        .drop(_MID, "__pos", "__start", "__size", *[f"__s_{g}" for g in groups])
+    size_table = sizes.select(*[F.col(f"__s_{g}").alias(g) for g in groups], F.col("__size").alias("n"))
+    return ranked, size_table
 
 
-def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[str, str],
-                        num_partitions: int | None = None) -> DataFrame:
-    """Inclusive running totals of numeric columns in global ``order``.
+def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[ColumnLike],
+                       name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """1-based rank within each group of ``groups`` by ``order``, ties broken arbitrarily."""
+    ranked, _ = rank_with_sizes(df, groups, order, name, num_partitions)
+    return ranked
 
-    ``sums`` maps an output name to an input column holding a long. Each
-    partition accumulates its own slice with NumPy (Arrow batches); the per
-    partition totals, one row each, become offsets.
+
+def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[str, str],
+                        groups: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Inclusive running totals of long columns in ``order``, restarting at each group.
+
+    ``sums`` maps an output name to an input column. With ``groups``, rows are
+    sorted by the groups first and each total counts only its own group. Each
+    partition accumulates its own slice with NumPy over Arrow batches; one small
+    job then collects, per (partition, group) segment, its first position and
+    its totals, from which the driver derives every offset.
     """
     ship_package(df.sparkSession)
-    ordered = sort_into_ranges(df, order, num_partitions)
+    ordered = sort_into_ranges(df, [F.col(g) for g in groups] + _cols(order), num_partitions)
     out_fields = list(ordered.schema.fields) + [T.StructField(_PART, T.LongType(), False)] + [
         T.StructField(name, T.LongType(), True) for name in sums]
     out_schema = T.StructType(out_fields)
@@ -137,16 +177,40 @@ def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[s
             yield pdf
 
     local = materialize(ordered.mapInPandas(accumulate, out_schema))
-    totals = local.groupBy(_PART).agg(
+    stats = local.groupBy(_PART, *groups).agg(
+        F.min(F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))).alias("__first"),
         *[F.sum(F.coalesce(F.col(src).cast("long"), F.lit(0))).alias(name) for name, src in sum_items]).collect()
-    offsets = {name: {} for name in sums}
+    segments = sorted(stats, key=lambda r: (r[_PART], r["__first"]))
+    part_offset: dict[str, dict[int, int]] = {name: {} for name in sums}
+    group_offset: dict[tuple, dict[str, int]] = {}
     running = {name: 0 for name in sums}
-    for row in sorted(totals, key=lambda r: r[_PART]):
+    part_start = {name: 0 for name in sums}
+    current_part = None
+    for seg in segments:
+        if seg[_PART] != current_part:
+            current_part = seg[_PART]
+            for name in sums:
+                part_start[name] = running[name]
+                part_offset[name][current_part] = running[name]
+        key = tuple(seg[g] for g in groups)
+        if key not in group_offset:
+            group_offset[key] = dict(running)
         for name in sums:
-            offsets[name][row[_PART]] = running[name]
-            running[name] += row[name] or 0
+            running[name] += seg[name] or 0
+    if len(group_offset) > MAX_BROADCAST_GROUPS:
+        raise ValueError(f"{len(group_offset)} groups exceed the broadcast bound of {MAX_BROADCAST_GROUPS}")
     result = local
     for name in sums:
-        result = result.withColumn(name, (F.col(name) + _offset_lookup(F.col(_PART), offsets[name])).cast("long"))
+        result = result.withColumn(name, (F.col(name) + _offset_lookup(F.col(_PART), part_offset[name])).cast("long"))
+    if groups:
+        fields = [ordered.schema[g] for g in groups]
+        schema = T.StructType([T.StructField(f"__g_{f.name}", f.dataType, True) for f in fields]
+                              + [T.StructField(f"__o_{name}", T.LongType(), False) for name in sums])
+        rows = [(*key, *[offs[name] for name in sums]) for key, offs in group_offset.items()]
+        table = df.sparkSession.createDataFrame(rows, schema)
+        cond = [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in groups]
+        result = result.join(F.broadcast(table), cond, "inner")
+        for name in sums:
+            result = result.withColumn(name, (F.col(name) - F.col(f"__o_{name}")).cast("long"))
+        result = result.drop(*[f"__g_{g}" for g in groups], *[f"__o_{name}" for name in sums])
     return result.drop(_PART, _MID)
-

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import scalars
-from fraudlens.operators.ordering import MAX_BROADCAST_GROUPS, rank_within_groups
+from fraudlens.operators.ordering import MAX_BROADCAST_GROUPS, rank_with_sizes
 
 QUARTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
 # percentile_approx accuracy: rank error at most count / APPROX_ACCURACY.
@@ -36,10 +36,8 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], qs: Sequence[float
     Only the two neighbouring ranks of each requested position are kept after a
     distributed sort; the result holds one row per group with ``q_<i>`` columns.
     """
-    counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n"))
-    if counts.count() > MAX_BROADCAST_GROUPS:
-        raise ValueError("too many groups for exact quantiles")
-    ranked = rank_within_groups(values, groups, [F.col("value")], "__rank")
+    ranked, sizes = rank_with_sizes(values, groups, [F.col("value")], "__rank")
+    counts = sizes.withColumnRenamed("n", "__n")
     needed = []
     for i, q in enumerate(qs):
         pos = (F.col("__n") - 1).cast("double") * F.lit(float(q))
@@ -153,8 +151,6 @@ def box_stats(values: DataFrame, groups: Sequence[str], approximate: bool = Fals
     """Quartiles, 1.5·IQR whiskers at the furthest data values inside the fences, and outlier counts."""
     quant = approx_quantiles(values, groups) if approximate else exact_quantiles(values, groups)
     counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    if counts.count() > MAX_BROADCAST_GROUPS:
-        raise ValueError("too many groups for box statistics")
     fences = quant.withColumn("__iqr", F.col("q_2") - F.col("q_0")) \
         .withColumn("__lo_fence", F.col("q_0") - 1.5 * F.col("__iqr")) \
         .withColumn("__hi_fence", F.col("q_2") + 1.5 * F.col("__iqr"))

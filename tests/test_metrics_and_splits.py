@@ -100,6 +100,10 @@ def test_rank_within_groups_and_running_sums(spark):
     by_key = {(r["g"], r["v"]): r["cw"] for r in sums}
     assert by_key[("g1", 49)] == 50
     assert by_key[("g2", 29)] == 50 + 60
+    grouped = global_running_sums(df.repartition(5), ["v"], {"cw": "w"}, groups=["g"], num_partitions=7).collect()
+    by_key = {(r["g"], r["v"]): r["cw"] for r in grouped}
+    assert all(by_key[("g1", v)] == v + 1 for v in range(50))
+    assert all(by_key[("g2", v)] == 2 * (v + 1) for v in range(30))
 
 
 def test_split_and_chunk_sizes(spark):
