@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import scalars
 from fraudlens.operators.ordering import MAX_BROADCAST_GROUPS, rank_with_sizes
+from fraudlens.session import ship_package
 
 QUARTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
 # percentile_approx accuracy: rank error at most count / APPROX_ACCURACY.
@@ -194,32 +195,59 @@ def amount_histogram(df: DataFrame, bins: int = 50, column: str = "amt") -> Data
 def density_by_label(values: DataFrame, grid: int = 200) -> DataFrame:
     """Gaussian kernel density per (column_name, is_fraud) on ``grid`` points, bandwidth s·n^(−1/5).
 
-    Equal values are collapsed to counts first, so the kernel sum costs
-    distinct values × grid points, spread over all tasks and partially
-    aggregated before the shuffle.
+    Equal values are first collapsed to counts. Each task then sums the kernel
+    of its distinct values on every grid point with NumPy and emits one partial
+    sum per (group, grid point), so the shuffle carries groups × grid rows per
+    task, whatever the number of values. The group parameters (count, standard
+    deviation, range) are one small aggregation, checked in size.
     """
     groups = ["column_name", "is_fraud"]
-    params = values.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("__n"), F.stddev_samp("value").alias("__s"),
-        F.min("value").alias("__min"), F.max("value").alias("__max"),
-    ).where((F.col("__n") >= 2) & (F.col("__s") > 0))
-    params = params.withColumn("__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2)))
-    params = params.withColumn("__x0", F.col("__min") - 3 * F.col("__h")) \
-        .withColumn("__step", (F.col("__max") - F.col("__min") + 6 * F.col("__h")) / F.lit(float(grid - 1)))
-    if params.count() > MAX_BROADCAST_GROUPS:
+    stats = values.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"), F.stddev_samp("value").alias("s"),
+        F.min("value").alias("lo"), F.max("value").alias("hi"),
+    ).where((F.col("n") >= 2) & (F.col("s") > 0)).limit(MAX_BROADCAST_GROUPS + 1).collect()
+    if len(stats) > MAX_BROADCAST_GROUPS:
         raise ValueError("too many groups for density estimation")
-    distinct = values.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("__c"))
-    joined = distinct.join(F.broadcast(params), groups, "inner")
-    points = joined.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(grid - 1)))).withColumn(
-        "x", F.col("__x0") + F.col("i").cast("double") * F.col("__step"))
-    kernel = scalars.normal_pdf((F.col("x") - F.col("value")) / F.col("__h"))
-    sums = points.groupBy(*groups, "i").agg(
-        F.first("x").alias("x"),
-        F.sum(F.col("__c").cast("double") * kernel).alias("__k"),
-        F.first("__n").alias("__n"), F.first("__h").alias("__h"),
-    )
-    return sums.select(*groups, F.col("i").cast("long").alias("i"), "x",
-                       (F.col("__k") / (F.col("__n").cast("double") * F.col("__h"))).alias("density"))
+    params = {}
+    for r in stats:
+        h = float(r["s"]) * float(r["n"]) ** -0.2
+        params[(r["column_name"], r["is_fraud"])] = (int(r["n"]), h, float(r["lo"]) - 3 * h,
+                                                     (float(r["hi"]) - float(r["lo"]) + 6 * h) / (grid - 1))
+    ship_package(values.sparkSession)
+    distinct = values.groupBy(*groups, "value").agg(F.count(F.lit(1)).alias("c"))
+    schema = "column_name string, is_fraud bigint, i bigint, k double"
+
+    def partial_sums(batches):
+        import numpy as np
+        import pandas as pd
+        idx = np.arange(grid, dtype=np.float64)
+        norm = 1.0 / np.sqrt(2.0 * np.pi)
+        acc: dict = {}
+        for pdf in batches:
+            for key, part in pdf.groupby(groups, sort=False):
+                p = params.get((key[0], int(key[1])))
+                if p is None:
+                    continue
+                _, h, x0, step = p
+                x = x0 + idx * step
+                v = part["value"].to_numpy(dtype=np.float64)
+                c = part["c"].to_numpy(dtype=np.float64)
+                total = acc.setdefault((key[0], int(key[1])), np.zeros(grid))
+                for start in range(0, len(v), 4096):
+                    z = (x[None, :] - v[start:start + 4096, None]) / h
+                    total += (c[start:start + 4096, None] * np.exp(-0.5 * z * z)).sum(axis=0) * norm
+        rows = [(k[0], k[1], i, float(t[i])) for k, t in acc.items() for i in range(grid)]
+        yield pd.DataFrame(rows, columns=["column_name", "is_fraud", "i", "k"])
+
+    sums = distinct.select(*groups, "value", "c").mapInPandas(partial_sums, schema) \
+        .groupBy(*groups, "i").agg(F.sum("k").alias("k"))
+    spark = values.sparkSession
+    table = spark.createDataFrame([(k[0], k[1], v[0], v[1], v[2], v[3]) for k, v in params.items()],
+                                  "column_name string, is_fraud bigint, n bigint, h double, x0 double, step double")
+    out = sums.join(F.broadcast(table), groups)
+    return out.select(*groups, F.col("i").cast("long").alias("i"),
+                      (F.col("x0") + F.col("i").cast("double") * F.col("step")).alias("x"),
+                      (F.col("k") / (F.col("n").cast("double") * F.col("h"))).alias("density"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

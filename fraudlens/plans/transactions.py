@@ -82,9 +82,17 @@ def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ordering and splits
 
-def ranked_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All transaction rows with ``trans_ts`` and their global ``row_pos``."""
-    return splits.with_row_pos(read_transactions(spark, data_dir))
+def ranked_transactions(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """All transaction rows with ``trans_ts`` and their global ``row_pos``.
+
+    ``columns`` narrows the rows before the sort, so the checkpointed ranking
+    carries only what the job needs (the scan reads only those columns).
+    """
+    tx = read_transactions(spark, data_dir)
+    if columns is not None:
+        needed = list(dict.fromkeys(["trans_num", "trans_date", "trans_time", *columns]))
+        tx = tx.select(*needed)
+    return splits.with_row_pos(tx)
 
 
 def first_rows_by_time(spark: SparkSession, data_dir: str, n: int = 1_000_000) -> DataFrame:
@@ -95,33 +103,33 @@ def first_rows_by_time(spark: SparkSession, data_dir: str, n: int = 1_000_000) -
 
 def time_ordered_split(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
     """Each row's position and split: the earliest ``floor(N·ratio)`` rows train, the rest holdout."""
-    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir), ratio)
+    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir, []), ratio)
     return split_rows.select("trans_num", "trans_ts", "row_pos", "split")
 
 
 def early_stopping_sample(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` rows of the whole table in time order, used to stop training early."""
-    ranked = ranked_transactions(spark, data_dir)
+    ranked = ranked_transactions(spark, data_dir, ["is_fraud"])
     return splits.first_rows(ranked, n).select("row_pos", "trans_num", "is_fraud")
 
 
 def time_chunks(spark: SparkSession, data_dir: str, size: int = 5000, ratio: float = 0.8) -> DataFrame:
     """Consecutive fixed-size chunks of the train split and of the holdout."""
-    split_rows, _, n_train = splits.time_ordered_split(ranked_transactions(spark, data_dir), ratio)
+    split_rows, _, n_train = splits.time_ordered_split(ranked_transactions(spark, data_dir, ["is_fraud"]), ratio)
     return splits.time_chunks(split_rows, n_train, size)
 
 
 def train_sample(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int = 87,
                  ratio: float = 0.8) -> DataFrame:
     """Exactly ``min(n, train rows)`` train rows drawn uniformly without replacement, from ``seed``."""
-    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir), ratio)
+    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir, []), ratio)
     train = split_rows.where(F.col("split") == splits.TRAIN).select("row_pos", "trans_num")
     return splits.exact_sample(train, n, seed)
 
 
 def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
     """Genuine rows over fraud rows in the train split (1.0 without fraud)."""
-    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir), ratio)
+    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir, ["is_fraud"]), ratio)
     return splits.class_weight_row(split_rows)
 
 
