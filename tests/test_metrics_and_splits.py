@@ -133,3 +133,22 @@ def test_exact_sample_size_and_repeatability(spark):
     assert a == b
     assert a != c
     assert splits.exact_sample(df, 5000, 5).count() == 1000
+
+
+def test_feature_baselines_match_brute_force(spark, sf0001):
+    from fraudlens.operators import features as feat
+    from fraudlens.plans import scores
+    from fraudlens.schema import MODEL_FEATURES
+    from fraudlens.sources.tables import read_transactions
+    out = {r["feature"]: r for r in scores.feature_score_baselines(spark, sf0001).collect()}
+    rows = feat.build_features(read_transactions(spark, sf0001)).toPandas()
+    rows = rows.sort_values(["trans_ts", "trans_num"], kind="mergesort").reset_index(drop=True)
+    holdout = rows.iloc[int(len(rows) * 0.8):]
+    y = holdout["is_fraud"].to_numpy()
+    for name in MODEL_FEATURES:
+        s = holdout[name].astype("float64").fillna(0.0).to_numpy()
+        assert math.isclose(out[name]["pr_auc"], average_precision_np(s, y), rel_tol=1e-9, abs_tol=1e-12)
+        order = sorted(range(len(s)), key=lambda i: (-s[i], holdout["trans_num"].iloc[i]))
+        m = int(len(s) * 10 / 100)
+        expect = sum(y[i] for i in order[:m]) / m if m else 0.0
+        assert math.isclose(out[name]["p_at_10"], expect)
