@@ -136,3 +136,16 @@ def test_refresh_matches_full_rebuild(spark, sf001):
         .select(*restated.columns)
     assert restated.count() == expected.count()
     assert new_ids.join(restated, "trans_num", "left_anti").count() == 0
+
+
+def test_stream_scores_match_scoring_the_full_table(spark, sf0001):
+    from fraudlens.models import frames, isolation, training
+    from fraudlens.streaming.jobs import ScoreStream
+    tx = read_transactions(spark, sf0001)
+    prep = training.prepare(tx)
+    model, _ = training.fit_forests(prep, isolation.ForestParams(n_trees=5), chunk_size=600)
+    root = tempfile.mkdtemp(prefix="score-stream-")
+    out = _stream_in_stages(spark, tx, TRANSACTION_SCHEMA, ScoreStream(spark, root, model), 2, seed=3)
+    expected = model.score(frames.with_feature_array(feat.build_features(tx)), ["trans_num"]) \
+        .select(F.lit(model.name).alias("model"), "trans_num", "score")
+    assert_same_rows(out.toPandas(), expected.toPandas(), rel=1e-12)
