@@ -5,7 +5,7 @@ time. All windows are partitioned by ``cc_num`` first (the category and
 merchant windows add a second key), so Catalyst plans a single exchange on
 ``cc_num`` and evaluates the windows on locally sorted partitions.
 
-Frames follow the reference semantics:
+Frames follow these rules:
 
 * trailing spans (24 hours, 7 days, the merchant hour) are RANGE frames over
   whole seconds, both ends inclusive, so same-second rows and copies are peers;

@@ -149,3 +149,44 @@ def test_stream_scores_match_scoring_the_full_table(spark, sf0001):
     expected = model.score(frames.with_feature_array(feat.build_features(tx)), ["trans_num"]) \
         .select(F.lit(model.name).alias("model"), "trans_num", "score")
     assert_same_rows(out.toPandas(), expected.toPandas(), rel=1e-12)
+
+
+def test_csv_folder_loads_like_the_landing_table(spark):
+    from fraudlens.operators.prepare import normalize_column_names, parse_combined_timestamp
+    from fraudlens.sources.csv_files import folder_lines, transaction_file_paths
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-drop-"), "drop_test")
+    os.makedirs(folder)
+    good = GOOD.format(tn="c1", amt="3.25")
+    files = {
+        "a.csv": [HEADER, good, GOOD.format(tn="c2", amt="oops")],
+        "b.csv": [HEADER.replace("amt", "AMT"), GOOD.format(tn="c3", amt="4")],
+        "header_only.csv": [HEADER],
+        "customers.csv": ["ssn|cc_num", "1|2"],
+        "a.csv.partial": [HEADER, good],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\r\n".join(lines) + "\r\n")
+    assert [p.rsplit("/", 1)[-1] for p in transaction_file_paths(spark, folder)] == ["a.csv", "b.csv", "header_only.csv"]
+    lines = folder_lines(spark, folder)
+    assert lines.count() == 6
+    loaded = {r["trans_num"]: r for r in land.loaded_rows(lines).collect()}
+    assert sorted(loaded) == ["c1", "c3"] and loaded["c3"]["amt"] == 4.0
+    assert [r["reason"] for r in land.malformed_lines(lines).collect()] == ["number"]
+    with pytest.raises(FileNotFoundError):
+        transaction_file_paths(spark, tempfile.mkdtemp(prefix="empty-drop-"))
+    raw = spark.createDataFrame([("2024-01-07 10:00:00", 1)], "`Trans Date Trans Time` string, `Cc Num` long")
+    renamed = parse_combined_timestamp(normalize_column_names(raw))
+    assert renamed.columns == ["trans_date_trans_time", "cc_num"]
+    assert str(renamed.schema["trans_date_trans_time"].dataType) == "TimestampNTZType()"
+
+
+def test_narrow_integers_applies_widths(spark):
+    from fraudlens.operators.prepare import narrow_integers
+    from fraudlens.operators.profiling import narrow_integer_columns
+    df = spark.createDataFrame([(127, 128, 32768, 2 ** 31, None), (0, 0, 0, 0, 1)],
+                               "a long, b long, c long, d long, e long")
+    widths = narrow_integer_columns(df, df.columns)
+    assert {r["column_name"]: r["width"] for r in widths.collect()} == {"a": 8, "b": 16, "c": 32, "d": 64, "e": 64}
+    out = narrow_integers(df, widths)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["tinyint", "smallint", "int", "bigint", "bigint"]
