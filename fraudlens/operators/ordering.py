@@ -37,13 +37,6 @@ def _cols(cols: Iterable[ColumnLike]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _num_partitions(df: DataFrame, requested: int | None) -> int:
-    if requested:
-        return int(requested)
-    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return max(1, int(conf))
-
-
 def _offset_lookup(part: Column, offsets: dict[int, int]) -> Column:
     """Offset of a partition as a literal map lookup (one entry per non-empty partition)."""
     if not offsets:
@@ -57,14 +50,21 @@ def _offset_lookup(part: Column, offsets: dict[int, int]) -> Column:
 def sort_into_ranges(df: DataFrame, order: Sequence[ColumnLike], num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``order`` plus a unique tag, checkpointed.
 
+    Without ``num_partitions`` the range exchange starts from the session's
+    shuffle partition count and adaptive execution coalesces small ranges, so
+    partitions track the data size rather than a fixed number.
+
     The result carries ``__fl_mid``, a monotonically increasing id assigned after
     the sort: its high bits are the partition index and its low 33 bits the
     position within the partition, both in global order.
     """
-    n = _num_partitions(df, num_partitions)
     keys = _cols(order) + [F.col(_TAG)]
     tagged = df.withColumn(_TAG, F.monotonically_increasing_id())
-    ordered = tagged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    if num_partitions:
+        ranged = tagged.repartitionByRange(int(num_partitions), *keys)
+    else:
+        ranged = tagged.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     ordered = ordered.withColumn(_MID, F.monotonically_increasing_id()).drop(_TAG)
     return materialize(ordered)
 
