@@ -149,7 +149,13 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
 
 def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[str, str],
                         groups: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
-    """Inclusive running totals of long columns in ``order``, restarting at each group.
+    """Inclusive running totals of long columns in ``order``, restarting at each group (see :func:`running_sums`)."""
+    return running_sums(df, order, sums, groups, num_partitions)[0]
+
+
+def running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[str, str],
+                 groups: Sequence[str] = (), num_partitions: int | None = None) -> tuple[DataFrame, dict]:
+    """Inclusive running totals of long columns in ``order``, restarting at each group; and group totals.
 
     ``sums`` maps an output name to an input column. With ``groups``, rows are
     sorted by the groups first and each total counts only its own group. Each
@@ -183,6 +189,7 @@ def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[s
     segments = sorted(stats, key=lambda r: (r[_PART], r["__first"]))
     part_offset: dict[str, dict[int, int]] = {name: {} for name in sums}
     group_offset: dict[tuple, dict[str, int]] = {}
+    group_total: dict[tuple, dict[str, int]] = {}
     running = {name: 0 for name in sums}
     part_start = {name: 0 for name in sums}
     current_part = None
@@ -195,8 +202,10 @@ def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[s
         key = tuple(seg[g] for g in groups)
         if key not in group_offset:
             group_offset[key] = dict(running)
+            group_total[key] = {name: 0 for name in sums}
         for name in sums:
             running[name] += seg[name] or 0
+            group_total[key][name] += seg[name] or 0
     if len(group_offset) > MAX_BROADCAST_GROUPS:
         raise ValueError(f"{len(group_offset)} groups exceed the broadcast bound of {MAX_BROADCAST_GROUPS}")
     result = local
@@ -213,4 +222,4 @@ def global_running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[s
         for name in sums:
             result = result.withColumn(name, (F.col(name) - F.col(f"__o_{name}")).cast("long"))
         result = result.drop(*[f"__g_{g}" for g in groups], *[f"__o_{name}" for name in sums])
-    return result.drop(_PART, _MID)
+    return result.drop(_PART, _MID), group_total

@@ -13,7 +13,10 @@ from fraudlens.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 
 def tx_rows(spark, rows):
-    """Transaction rows from (trans_num, cc_num, date, time, category, merchant, amt); other columns filled."""
+    """Transaction rows from (trans_num, cc_num, date, time, category, merchant, amt); other columns filled.
+
+    The cardholder values are made up for the tests.
+    """
     full = []
     for trans_num, card, date, time, category, merchant, amt in rows:
         rec = {c: None for c in TRANSACTION_COLUMNS}
