@@ -108,7 +108,7 @@ def _stream_in_stages(spark, table, schema, job, stages, seed):
 
 def test_stream_landing_upsert_matches_batch_upsert(spark, sf001):
     root = tempfile.mkdtemp(prefix="landing-stream-")
-    job = LandingUpsert(spark, root, base=os.path.join(sf001, "card_transactions.parquet"))
+    job = LandingUpsert(spark, root, base=os.path.join(sf001, "card_transactions.parquet"), compact_every=2)
     out = _stream_in_stages(spark, read_landing(spark, sf001), LANDING_SCHEMA, job, 3, seed=1)
     expected = landing_jobs.upsert_transaction_files(spark, sf001, tempfile.mkdtemp(prefix="upsert-"))
     assert_same_rows(out.toPandas(), expected.toPandas())
@@ -117,7 +117,7 @@ def test_stream_landing_upsert_matches_batch_upsert(spark, sf001):
 def test_stream_features_match_full_build(spark, sf0001):
     root = tempfile.mkdtemp(prefix="feature-stream-")
     tx = read_transactions(spark, sf0001)
-    out = _stream_in_stages(spark, tx, TRANSACTION_SCHEMA, FeatureStream(spark, root), 3, seed=2)
+    out = _stream_in_stages(spark, tx, TRANSACTION_SCHEMA, FeatureStream(spark, root, compact_every=2), 3, seed=2)
     expected = feat.build_features(tx)
     assert_same_rows(out.toPandas(), expected.toPandas(), rel=1e-9)
 
@@ -145,7 +145,7 @@ def test_stream_scores_match_scoring_the_full_table(spark, sf0001):
     prep = training.prepare(tx)
     model, _ = training.fit_forests(prep, isolation.ForestParams(n_trees=5), chunk_size=600)
     root = tempfile.mkdtemp(prefix="score-stream-")
-    out = _stream_in_stages(spark, tx, TRANSACTION_SCHEMA, ScoreStream(spark, root, model), 2, seed=3)
+    out = _stream_in_stages(spark, tx, TRANSACTION_SCHEMA, ScoreStream(spark, root, model, compact_every=3), 2, seed=3)
     expected = model.score(frames.with_feature_array(feat.build_features(tx)), ["trans_num"]) \
         .select(F.lit(model.name).alias("model"), "trans_num", "score")
     assert_same_rows(out.toPandas(), expected.toPandas(), rel=1e-12)
