@@ -102,6 +102,7 @@ def labelled(df: DataFrame) -> DataFrame:
 def class_balance(df: DataFrame) -> DataFrame:
     """Rows per label and each label's share in percent."""
     counts = labelled(df).groupBy("is_fraud").agg(F.count(F.lit(1)).alias("n"))
+    # The total runs over the per-label counts, one row per label value.
     total = F.sum("n").over(Window.partitionBy())
     return counts.select("is_fraud", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
