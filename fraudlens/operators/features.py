@@ -154,10 +154,18 @@ def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, ca
     earlier_cat = Window.partitionBy(card, "category").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     categories = per_category.select(card, SLICE, "category", F.lit(CARRY_CATEGORY).alias(ROLE),
                                      F.sum("__n").over(earlier_cat).alias("__c_cat"))
-    rows = real.unionByName(halo).unionByName(totals, allowMissingColumns=True) \
-        .unionByName(categories, allowMissingColumns=True)
+    return windows_with_carry(real.unionByName(halo), totals, categories, [card, SLICE])
 
-    keys = [card, SLICE]
+
+def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame, keys: list[str]) -> DataFrame:
+    """Window features over ``rows`` (``ROLE`` REAL or HALO) with carry-in totals of earlier rows.
+
+    ``totals`` holds per ``keys`` the amount sum, non-NULL amount count and last
+    second of rows that are not present (``__c_amt``, ``__c_nn``, ``__c_last``);
+    ``categories`` the row count per ``keys`` and category (``__c_cat``). Only
+    REAL rows are returned.
+    """
+    rows = rows.unionByName(totals, allowMissingColumns=True).unionByName(categories, allowMissingColumns=True)
     role = F.col(ROLE)
     counted = role >= F.lit(HALO)
     one_if_counted = F.when(counted, F.lit(1))
@@ -181,7 +189,7 @@ def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, ca
         "avg_amt_historical": F.when(hist_n > 0, hist_sum / hist_n),
         "category_tx_count": F.sum(cat_weight).over(_history([*keys, "category"])).cast("long"),
         "tx_with_same_merch_in_last_1h": F.count(one_if_counted).over(_trailing([*keys, "merchant"], HOUR)),
-    }).where(role == REAL)
+    }).where(role == REAL).drop("__c_amt", "__c_nn", "__c_last", "__c_cat")
     out = out.withColumn("category_tx_count", F.coalesce(F.col("category_tx_count"), F.lit(0).cast("long")))
     return out.withColumns({
         "ratio_to_avg_amt_in_last_7d": F.try_divide(F.col("amt"), F.col("avg_amt_in_last_7d")),
@@ -219,18 +227,34 @@ def new_row_cutoffs(new_rows: DataFrame) -> DataFrame:
 def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Features of the new rows and of the history rows they change, as a full build over both would give.
 
-    Windows only look back, so a card's rows before its earliest new row keep
-    their features; the rows at or after it, and the new rows, are recomputed
-    from the card's whole history. Only cards with new rows are read again.
+    Windows only look back, so a card's rows before its earliest new row (its
+    cutoff) keep their features. Rows from the cutoff on are recomputed from:
+    the card's rows of the seven days before the cutoff (every trailing frame
+    of a restated row ends there), the new rows, and carry-in totals of all
+    older rows (amount sum and count, last time, per-category counts), which
+    are a partial aggregation rather than a window over the card's history.
     History rows come first in the combined input, so ties between a stored row
     and a resent copy are ordered as in a full build over history then new rows.
     """
     new = new_rows.select(*TRANSACTION_COLUMNS)
     cutoffs = new_row_cutoffs(new)
+    card_cuts = cutoffs.select("cc_num", "__cutoff", scalars.epoch_seconds("__cutoff").alias("__cut"))
     touched = history.select(*TRANSACTION_COLUMNS).join(cutoffs.select("cc_num"), "cc_num", "left_semi") \
         .select(*TRANSACTION_COLUMNS)
     both = touched.withColumn("__is_new", F.lit(False)).unionByName(new.withColumn("__is_new", F.lit(True)))
-    rebuilt = build_features(both, carry=["__is_new"]).join(cutoffs, "cc_num")
+    based = row_features(with_event_time(both)).join(card_cuts, "cc_num")
+    recent = F.col("__is_new") | (F.col(SEC) >= F.col("__cut") - F.lit(WEEK))
+    real = based.where(recent).withColumns({SLICE: F.lit(0).cast("long"), ROLE: F.lit(REAL)})
+    old = based.where(~recent)
+    per_category = old.groupBy("cc_num", "category").agg(
+        F.count(F.lit(1)).alias("__n"), F.sum(F.coalesce(F.col("amt"), F.lit(0.0))).alias("__amt"),
+        F.count("amt").alias("__nn"), F.max(SEC).alias("__last"))
+    totals = per_category.groupBy("cc_num").agg(
+        F.sum("__amt").alias("__c_amt"), F.sum("__nn").alias("__c_nn"), F.max("__last").alias("__c_last")) \
+        .withColumns({SLICE: F.lit(0).cast("long"), ROLE: F.lit(CARRY_TOTALS)})
+    categories = per_category.select("cc_num", "category", F.col("__n").alias("__c_cat")) \
+        .withColumns({SLICE: F.lit(0).cast("long"), ROLE: F.lit(CARRY_CATEGORY)})
+    rebuilt = windows_with_carry(real, totals, categories, ["cc_num", SLICE])
     keep = F.col("__is_new") | (F.col("trans_ts") >= F.col("__cutoff"))
     return rebuilt.where(keep).select(*FEATURE_TABLE_COLUMNS)
 
