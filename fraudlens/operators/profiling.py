@@ -35,7 +35,7 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], qs: Sequence[float
     """Per group, the value at position (n − 1)·q of the ascending values, linearly interpolated.
 
     Only the two neighbouring ranks of each requested position are kept after a
-    distributed sort; the result holds one row per group with ``q_<i>`` columns.
+    distributed sort; the result holds one row per group with ``q_<i>`` columns and the size ``n``.
     """
     ranked, sizes = rank_with_sizes(values, groups, [F.col("value")], "__rank")
     counts = sizes.withColumnRenamed("n", "__n")
@@ -61,15 +61,16 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], qs: Sequence[float
     frac = F.col("__pos") - F.floor(F.col("__pos"))
     per_q = per_q.withColumn("__q", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * frac)
     out = per_q.groupBy(*groups).pivot("__qi", list(range(len(qs)))).agg(F.first("__q"))
-    return out.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(qs))])
+    out = out.join(F.broadcast(counts), list(groups))
+    return out.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(qs))], F.col("__n").alias("n"))
 
 
 def approx_quantiles(values: DataFrame, groups: Sequence[str], qs: Sequence[float] = QUARTILES,
                      accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Per group, data values whose rank is within count/accuracy of each requested position."""
     pct = F.percentile_approx("value", list(qs), accuracy)
-    out = values.groupBy(*groups).agg(pct.alias("__qs"))
-    return out.select(*groups, *[F.col("__qs")[i].alias(f"q_{i}") for i in range(len(qs))])
+    out = values.groupBy(*groups).agg(pct.alias("__qs"), F.count(F.lit(1)).alias("n"))
+    return out.select(*groups, *[F.col("__qs")[i].alias(f"q_{i}") for i in range(len(qs))], "n")
 
 
 def _moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -152,7 +153,6 @@ def fraud_by_weekday(spark: SparkSession, df: DataFrame) -> DataFrame:
 def box_stats(values: DataFrame, groups: Sequence[str], approximate: bool = False) -> DataFrame:
     """Quartiles, 1.5·IQR whiskers at the furthest data values inside the fences, and outlier counts."""
     quant = approx_quantiles(values, groups) if approximate else exact_quantiles(values, groups)
-    counts = values.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     fences = quant.withColumn("__iqr", F.col("q_2") - F.col("q_0")) \
         .withColumn("__lo_fence", F.col("q_0") - 1.5 * F.col("__iqr")) \
         .withColumn("__hi_fence", F.col("q_2") + 1.5 * F.col("__iqr"))
@@ -164,7 +164,7 @@ def box_stats(values: DataFrame, groups: Sequence[str], approximate: bool = Fals
         F.max(F.when(inside, F.col("value"))).alias("upper_whisker"),
         F.sum(F.when(inside, 0).otherwise(1)).cast("long").alias("n_outliers"),
     )
-    out = counts.join(quant, list(groups)).join(whiskers, list(groups))
+    out = quant.join(whiskers, list(groups))
     return out.select(*groups, F.col("n").cast("long").alias("n"), F.col("q_0").alias("q1"),
                       F.col("q_1").alias("median"), F.col("q_2").alias("q3"), "lower_whisker", "upper_whisker",
                       "n_outliers")
