@@ -28,8 +28,6 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 POSITIONS = 128
 BAND_ROWS = 4
-#: Stop after so many rounds in a row that linked nothing.
-BARREN_ROUNDS = 2
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,61 +98,58 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The given pairs ``a, b`` that are similar enough, judged on whole texts."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    used = stored(texts.join(needed, "doc_id", "left_semi"), "pair-texts")
-    left, right = used.toDF("a", "text_a"), used.toDF("b", "text_b")
-    return pairs.join(left, "a").join(right, "b").mapInArrow(_confirm, "a long, b long")
+    left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    return stored(pairs.join(left, "a").join(right, "b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of the links ``a, b``: the smallest node that it can reach.
 
-    Each node points at its smallest neighbour, pointers are followed to their ends, and links are drawn again between
-    the ends until none is left. The number of groups at least halves each time, and nothing is collected.
+    Each node points at its smallest neighbour and pointers are followed to their ends; links between different ends
+    are what is left, and the same is done to them. At least half of the nodes go each time, and nothing is collected.
     """
-    roots, links = None, stored(links, "links")
-    while not links.isEmpty():
-        both = links.union(links.select("b", "a")).toDF("node", "near")
-        point = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("root")), "pointers")
-        while True:
-            ends = point.toDF("_node", "_root")
-            moved = stored(point.join(ends, point["root"] == ends["_node"])
-                           .select("node", F.col("_root").alias("root"), (F.col("root") != F.col("_root")).alias("moved")), "pointers")
-            point = moved.drop("moved")
-            if moved.where("moved").isEmpty():
-                break
-        if roots is None:
-            roots = point
-        else:
-            ends = point.toDF("_node", "_root")
-            roots = stored(roots.join(ends, roots["root"] == ends["_node"], "left")
-                           .select("node", F.coalesce("_root", "root").alias("root")), "roots")
-        left, right = point.toDF("a", "ra"), point.toDF("b", "rb")
-        links = stored(links.join(left, "a").join(right, "b").where("ra != rb")
-                       .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct(), "links")
-    return roots if roots is not None else links.toDF("node", "root")
+    both = links.union(links.select("b", "a")).toDF("node", "near")
+    roots = stored(both.groupBy("node").agg(F.least("node", F.min("near")).alias("root")), "pointers")
+    while True:
+        once, twice = roots.toDF("_1", "_2"), roots.toDF("_2", "_3")
+        moved = stored(roots.join(once, F.col("root") == F.col("_1")).join(twice, "_2")
+                       .select("node", F.col("_3").alias("root"), (F.col("root") != F.col("_3")).alias("moved")), "pointers")
+        roots = moved.drop("moved")
+        if moved.where("moved").isEmpty():
+            break
+    left, right = roots.toDF("a", "ra"), roots.toDF("b", "rb")
+    rest = stored(links.join(left, "a").join(right, "b").where("ra != rb")
+                  .select(F.least("ra", "rb").alias("a"), F.greatest("ra", "rb").alias("b")).distinct(), "links")
+    return roots if rest.isEmpty() else merge_roots(roots, smallest_reachable(rest))
+
+
+def merge_roots(roots: DataFrame, newer: DataFrame) -> DataFrame:
+    """``node, root`` after the roots themselves were joined into groups by ``newer``."""
+    ends = newer.toDF("_old", "_new")
+    return stored(roots.join(ends, F.col("root") == F.col("_old"), "left")
+                  .select("node", F.coalesce("_new", "root").alias("root")), "roots")
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
     """``band, node, weight`` of all buckets with company; a node weighs more the more company it has in all."""
     sizes = stored(placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     met = stored(placed.join(sizes, "band"), "buckets")
-    weights = stored(met.groupBy("node").agg(F.sum("n").alias("weight")), "weights")
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"))
     return stored(met.drop("n").join(weights, "node"), "meetings")
 
 
 def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node, root`` of all linked nodes, found by rounds of stars.
+    """``node, root`` of all nodes with company, found by rounds of stars.
 
     The first hub of a bucket is its node with the most company, which is usually the text that the others were copied
-    from. Later hubs follow a hash, and are paired only with nodes of other groups.
+    from. Later hubs follow a hash and are paired only with nodes of other groups, until a round links nothing.
     """
-    links = roots = tried = None
-    barren = turn = 0
-    while barren < BARREN_ROUNDS:
-        state = meetings.withColumn("root", F.col("node")) if roots is None else \
-            meetings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        state = stored(state, "bucket-groups")
+    known = meetings.select("node").distinct()
+    texts = stored(texts.hint("merge").join(known, F.col("doc_id") == F.col("node"), "left_semi"), "met-texts")
+    roots = stored(known.withColumn("root", F.col("node")), "roots")
+    tried, turn = None, 0
+    while True:
+        state = meetings.join(roots, "node")
         order = F.xxhash64("node", F.lit(turn)) if turn else F.col("weight")
         hubs = stored(state.groupBy("band").agg(
             F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct(order, "node", "root")).alias("hub"))
@@ -162,18 +157,15 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
         pairs = state.join(hubs, "band").where("root != hub_root") \
             .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            break
+        links = _links(pairs, texts)
+        if links.isEmpty():
+            return roots
         tried = pairs if tried is None else tried.union(pairs)
-        found = stored(_links(pairs, texts), "links")
+        left, right = roots.toDF("a", "ra"), roots.toDF("b", "rb")
+        between = stored(links.join(left, "a").join(right, "b").select(F.col("ra").alias("a"), F.col("rb").alias("b")), "links") \
+            if turn else links
+        roots = merge_roots(roots, smallest_reachable(between))
         turn += 1
-        if found.isEmpty():
-            barren += 1
-            continue
-        barren = 0
-        links = found if links is None else links.union(found)
-        roots = smallest_reachable(links)
-    return roots if roots is not None else meetings.select("node", F.col("node").alias("root")).limit(0)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
