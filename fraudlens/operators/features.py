@@ -218,6 +218,11 @@ def build_features(transactions: DataFrame, carry: Sequence[str] = (), hot_card_
     return cold.unionByName(sliced)
 
 
+def same_card() -> Column:
+    """Join condition between ``cc_num`` and ``__card``; rows without a card number belong together."""
+    return F.col("cc_num").eqNullSafe(F.col("__card"))
+
+
 def new_row_cutoffs(new_rows: DataFrame) -> DataFrame:
     """Per card with new rows: the earliest new ``trans_ts`` (``__cutoff``)."""
     return new_rows.select("cc_num", scalars.trans_ts().alias("__ts")) \
@@ -239,10 +244,11 @@ def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     new = new_rows.select(*TRANSACTION_COLUMNS)
     cutoffs = new_row_cutoffs(new)
     card_cuts = cutoffs.select("cc_num", "__cutoff", scalars.epoch_seconds("__cutoff").alias("__cut"))
-    touched = history.select(*TRANSACTION_COLUMNS).join(cutoffs.select("cc_num"), "cc_num", "left_semi") \
-        .select(*TRANSACTION_COLUMNS)
+    touched = history.select(*TRANSACTION_COLUMNS).join(
+        cutoffs.select(F.col("cc_num").alias("__card")), same_card(), "left_semi").select(*TRANSACTION_COLUMNS)
     both = touched.withColumn("__is_new", F.lit(False)).unionByName(new.withColumn("__is_new", F.lit(True)))
-    based = row_features(with_event_time(both)).join(card_cuts, "cc_num")
+    based = row_features(with_event_time(both)) \
+        .join(card_cuts.withColumnRenamed("cc_num", "__card"), same_card()).drop("__card")
     recent = F.col("__is_new") | (F.col(SEC) >= F.col("__cut") - F.lit(WEEK))
     real = based.where(recent).withColumns({SLICE: F.lit(0).cast("long"), ROLE: F.lit(REAL)})
     old = based.where(~recent)
@@ -261,7 +267,7 @@ def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def merge_restated(stored: DataFrame, restated: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """The stored feature table with each touched card's rows from its cutoff on replaced by ``restated``."""
-    kept = stored.join(cutoffs, "cc_num", "left") \
+    kept = stored.join(cutoffs.withColumnRenamed("cc_num", "__card"), same_card(), "left") \
         .where(F.col("__cutoff").isNull() | (F.col("trans_ts") < F.col("__cutoff")))
     return kept.select(*FEATURE_TABLE_COLUMNS).unionByName(restated.select(*FEATURE_TABLE_COLUMNS))
 

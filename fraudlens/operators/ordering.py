@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Union
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,13 +39,12 @@ def _cols(cols: Iterable[ColumnLike]) -> list[Column]:
 
 
 def _offset_lookup(part: Column, offsets: dict[int, int]) -> Column:
-    """Offset of a partition as a literal map lookup (one entry per non-empty partition)."""
+    """Offset of a partition, by its position in one literal array: the cost per row is the same for any number."""
     if not offsets:
         return F.lit(0).cast("long")
-    flat: list[Column] = []
-    for key, value in sorted(offsets.items()):
-        flat.extend([F.lit(int(key)).cast("long"), F.lit(int(value)).cast("long")])
-    return F.element_at(F.create_map(*flat), part)
+    by_part = np.zeros(max(offsets) + 1, dtype=np.int64)
+    by_part[list(offsets)] = list(offsets.values())
+    return F.get(F.lit(by_part), part.cast("int"))
 
 
 def sort_into_ranges(df: DataFrame, order: Sequence[ColumnLike], num_partitions: int | None = None) -> DataFrame:

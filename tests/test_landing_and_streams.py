@@ -190,3 +190,76 @@ def test_narrow_integers_applies_widths(spark):
     assert {r["column_name"]: r["width"] for r in widths.collect()} == {"a": 8, "b": 16, "c": 32, "d": 64, "e": 64}
     out = narrow_integers(df, widths)
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["tinyint", "smallint", "int", "bigint", "bigint"]
+
+
+def _write_drop(spark, folder, rows):
+    """A data folder whose landing table holds ``rows``, with an empty stored transaction table."""
+    spark.createDataFrame(rows, LANDING_SCHEMA).write.mode("overwrite").parquet(f"{folder}/landing_lines.parquet")
+    spark.createDataFrame([], TRANSACTION_SCHEMA).write.mode("overwrite").parquet(f"{folder}/card_transactions.parquet")
+    return folder
+
+
+def _file(name, *ids, amt="1"):
+    return [(name, 1, HEADER), *((name, i, GOOD.format(tn=t, amt=amt)) for i, t in enumerate(ids, start=2))]
+
+
+def test_append_takes_each_file_and_content_once(spark):
+    folder, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="append-")
+    ids = lambda: sorted(r["trans_num"] for r in landing_jobs.append_transaction_files(spark, folder, root).collect())
+    _write_drop(spark, folder, _file("d/a.csv", "t1", "t2"))
+    assert ids() == ["t1", "t2"] == ids()
+    _write_drop(spark, folder, _file("d/a.csv", "t1", "t2") + _file("d/b.csv", "t3"))
+    assert ids() == ["t1", "t2", "t3"]
+    _write_drop(spark, folder, _file("d/a.csv", "t4", "t5") + _file("d/b.csv", "t3"))
+    assert ids() == ["t1", "t2", "t3", "t4", "t5"]
+
+
+def test_append_completes_a_batch_that_was_stopped(spark, monkeypatch):
+    folder, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="append-")
+    _write_drop(spark, folder, _file("d/a.csv", "t1"))
+    append = StoredTable.append
+
+    def stop_before_rows(table, df, batch):
+        if table.root.endswith("/transactions"):
+            raise InterruptedError
+        return append(table, df, batch)
+
+    monkeypatch.setattr(StoredTable, "append", stop_before_rows)
+    with pytest.raises(InterruptedError):
+        landing_jobs.append_transaction_files(spark, folder, root)
+    monkeypatch.setattr(StoredTable, "append", append)
+    _write_drop(spark, folder, _file("d/a.csv", "t1") + _file("d/b.csv", "t2"))
+    for _ in range(2):
+        out = landing_jobs.append_transaction_files(spark, folder, root)
+        assert sorted(r["trans_num"] for r in out.collect()) == ["t1", "t2"]
+
+
+def test_older_file_arriving_after_compaction_does_not_win(spark):
+    job = LandingUpsert(spark, tempfile.mkdtemp(prefix="late-file-"), compact_every=1)
+    for epoch, (name, amt) in enumerate([("d/b.csv", "2"), ("d/a.csv", "1")]):
+        job.process(spark.createDataFrame(_file(name, "t1", amt=amt), LANDING_SCHEMA), epoch)
+    assert [(r["trans_num"], r["amt"]) for r in job.table().collect()] == [("t1", 2.0)]
+
+
+def test_refresh_keeps_earlier_drops_and_rows_without_a_card(spark, sf0001):
+    folder, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="refresh-")
+    some = read_transactions(spark, sf0001).limit(40)
+    history = spark.createDataFrame(some.collect(), TRANSACTION_SCHEMA)
+    card = GOOD.split("|")[1]
+    no_card = [(f, n, x.replace(f"|{card}|", "||", 1)) for f, n, x in _file("d/c.csv", "t3")]
+    drops = [_file("d/a.csv", "t1"), _file("d/b.csv", "t2") + no_card]
+    seen = history
+    for rows in drops:
+        _write_drop(spark, folder, rows)
+        history.write.mode("overwrite").parquet(f"{folder}/card_transactions.parquet")
+        incremental.refresh_feature_transactions(spark, folder, root)
+        seen = seen.unionByName(land.loaded_rows(read_landing(spark, folder)).select(*TRANSACTION_COLUMNS))
+        seen = spark.createDataFrame(seen.collect(), TRANSACTION_SCHEMA)
+    stored = StoredTable(spark, f"{root}/feature_transactions").read()
+    assert_same_rows(stored.toPandas(), feat.build_features(seen).toPandas(), rel=1e-9)
+
+
+def test_one_carriage_return_goes_and_names_are_lowered_by_character(spark):
+    df = spark.createDataFrame([("a\r\r", "ΑΣ B"), ("a", "İd")], "line string, name string")
+    assert [tuple(r) for r in df.select(land.without_carriage_return("line"), land.normalize_name(df["name"])).collect()] \
+        == [("a\r", "ασ_b"), ("a", "i̇d")]

@@ -152,3 +152,11 @@ def test_feature_baselines_match_brute_force(spark, sf0001):
         m = int(len(s) * 10 / 100)
         expect = sum(y[i] for i in order[:m]) / m if m else 0.0
         assert math.isclose(out[name]["p_at_10"], expect)
+
+
+def test_row_numbers_hold_over_thousands_of_partitions(spark):
+    from fraudlens.operators.ordering import global_row_number
+    ranked = global_row_number(spark.range(0, 6000).withColumn("k", F.hash("id")), ["k"], num_partitions=2000)
+    rows = sorted((r["row_pos"], r["k"]) for r in ranked.collect())
+    assert [p for p, _ in rows] == list(range(1, 6001))
+    assert [k for _, k in rows] == sorted(k for _, k in rows)
