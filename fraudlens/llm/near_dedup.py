@@ -28,6 +28,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 POSITIONS = 128
 BAND_ROWS = 4
+#: Hubs that a bucket has in each round after the first.
+LATER_HUBS = 4
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -142,7 +144,8 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     """``node, root`` of all nodes with company, found by rounds of stars.
 
     The first hub of a bucket is its node with the most company, which is usually the text that the others were copied
-    from. Later hubs follow a hash and are paired only with nodes of other groups, until a round links nothing.
+    from. Later hubs, a few at a time, follow hashes and are paired only with nodes of other groups, until a round links
+    nothing.
     """
     known = meetings.select("node").distinct()
     texts = stored(texts.hint("merge").join(known, F.col("doc_id") == F.col("node"), "left_semi"), "met-texts")
@@ -150,10 +153,11 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     tried, turn = None, 0
     while True:
         state = meetings.join(roots, "node")
-        order = F.xxhash64("node", F.lit(turn)) if turn else F.col("weight")
-        hubs = stored(state.groupBy("band").agg(
-            F.min("root").alias("low"), F.max("root").alias("high"), F.max(F.struct(order, "node", "root")).alias("hub"))
-            .where("low != high").select("band", F.col("hub.node").alias("hub"), F.col("hub.root").alias("hub_root")), "hubs")
+        orders = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(LATER_HUBS)] if turn else [F.col("weight")]
+        chosen = F.array(*(F.max(F.struct(o.alias("order"), F.col("node"), F.col("root"))) for o in orders))
+        hubs = stored(state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), chosen.alias("hubs"))
+                      .where("low != high").select("band", F.explode("hubs").alias("h"))
+                      .select("band", F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root")).distinct(), "hubs")
         pairs = state.join(hubs, "band").where("root != hub_root") \
             .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
