@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def scan_new(versions: DataFrame, ledger: StoredTable, rules: tuple[Rule, ...],
                         for r in rules))
     found = contents.select("blob", F.explode(F.filter(results, lambda x: x.isNotNull())).alias("r"))
     ledger.append(found.select("blob", "r.rule", F.col("r.spans").cast(SPANS).alias("spans")),
-                  scratch_path(versions.sparkSession, "scan").rsplit("-", 1)[1])
+                  uuid4().hex)
 
 
 def scan_history(versions: DataFrame, ledger: StoredTable, keys: list[str], rules: tuple[Rule, ...] = RULES,

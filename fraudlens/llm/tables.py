@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +30,3 @@ def whole_text(column: str | Column = "text") -> Column:
 def hex_digest(text: Column) -> Column:
     """SHA-256 of a text's UTF-8 bytes as lower-case hex."""
     return F.sha2(text.cast("binary"), 256)
-
-
-def sql_text(module_file: str, name: str) -> str:
-    """Reference SQL kept beside a module, in ``sql/<name>.sql``."""
-    with open(os.path.join(os.path.dirname(module_file), "sql", f"{name}.sql"), encoding="utf-8") as f:
-        return f.read()
