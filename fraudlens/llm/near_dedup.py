@@ -133,10 +133,13 @@ def merge_roots(roots: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
-    """``band, node, weight`` of all buckets with company; a node weighs more the more company it has in all."""
+    """``band, node, size, weight, bands`` of all buckets with company, ``bands`` being all of the node's in that table.
+
+    A node weighs more the more company it has in all.
+    """
     sizes = stored(placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     met = stored(placed.join(sizes, "band"), "buckets")
-    weights = met.groupBy("node").agg(F.sum("n").alias("weight"))
+    weights = met.groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list("band").alias("bands"))
     return stored(met.drop("n").join(weights, "node"), "meetings")
 
 
@@ -145,7 +148,8 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
 
     The first hub of a bucket is its node with the most company, which is usually the text that the others were copied
     from. Later hubs, a few at a time, follow hashes and are paired only with nodes of other groups, until a round links
-    nothing.
+    nothing. A node that meets one hub in several buckets is paired with it in the first of them only, and not at all if
+    the sizes of their sets alone rule out a link.
     """
     known = meetings.select("node").distinct()
     texts = stored(texts.hint("merge").join(known, F.col("doc_id") == F.col("node"), "left_semi"), "met-texts")
@@ -154,11 +158,14 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     while True:
         state = meetings.join(roots, "node")
         orders = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(LATER_HUBS)] if turn else [F.col("weight")]
-        chosen = F.array(*(F.max(F.struct(o.alias("order"), F.col("node"), F.col("root"))) for o in orders))
+        chosen = F.array(*(F.max(F.struct(o.alias("order"), F.col("node"), F.col("root"), F.col("size"))) for o in orders))
         hubs = stored(state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), chosen.alias("hubs"))
                       .where("low != high").select("band", F.explode("hubs").alias("h"))
-                      .select("band", F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root")).distinct(), "hubs")
-        pairs = state.join(hubs, "band").where("root != hub_root") \
+                      .groupBy(F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root"), F.col("h.size").alias("hub_size"))
+                      .agg(F.collect_set("band").alias("hub_bands")).select("*", F.explode("hub_bands").alias("band")), "hubs")
+        first_meeting = F.col("band") == F.array_intersect("bands", "hub_bands")[0]
+        sizes_agree = 100 * F.least("size", "hub_size") >= PERCENT * F.greatest("size", "hub_size")
+        pairs = state.join(hubs, "band").where((F.col("root") != F.col("hub_root")) & sizes_agree & first_meeting) \
             .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         links = _links(pairs, texts)
@@ -187,7 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     equal = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     nodes = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     placed = stored(equal.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-                    .select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("bands")).alias("band")), "bands")
+                    .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
+                            F.explode(F.array_distinct("bands")).alias("band")), "bands")
     roots = _group(_meetings(placed), texts)
     named = equal.select("doc_id", "digest").join(nodes, "digest").join(roots, "node", "left") \
         .select(F.col("doc_id").alias("_id"), F.coalesce("root", "node").alias("component_id")).distinct()
