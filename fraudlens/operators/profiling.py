@@ -118,6 +118,19 @@ def fraud_rate_by_category(df: DataFrame) -> DataFrame:
     return out.orderBy(F.col("rate_pct").desc(), F.col("category"))
 
 
+def category_risk(train: DataFrame, weight: float) -> DataFrame:
+    """``category, category_risk``: fraud rates drawn towards the overall rate by ``weight`` rows of it.
+
+    The row with a NULL category holds the overall rate (0.0 without any row).
+    """
+    fraud = F.count(F.when(F.col("is_fraud") == 1, 1))
+    total = train.agg(F.count(F.lit(1)).alias("n"), fraud.alias("f")).first()
+    overall = total["f"] / total["n"] if total["n"] else 0.0
+    risks = train.where(F.col("category").isNotNull()).groupBy("category").agg(
+        ((fraud + F.lit(weight * overall)) / (F.count(F.lit(1)) + F.lit(weight))).alias("category_risk"))
+    return risks.union(train.sparkSession.createDataFrame([(None, overall)], risks.schema))
+
+
 def tx_count_by_category(df: DataFrame) -> DataFrame:
     """Rows per category (all labels), largest first."""
     out = _categorised(df).groupBy("category").agg(F.count(F.lit(1)).alias("n"))

@@ -133,6 +133,24 @@ def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> Data
     return splits.class_weight_row(split_rows)
 
 
+def category_risk_score(spark: SparkSession, data_dir: str, weight: float = 100.0, ratio: float = 0.8,
+                        store_root: str | None = None) -> DataFrame:
+    """Each transaction with the fraud rate of its category, learned on the train split and smoothed by ``weight``.
+
+    The risk per category is stored for scoring new transactions; its row without a category holds the overall rate,
+    which also applies to categories that the train split lacks.
+    """
+    if weight <= 0:
+        raise ValueError(f"weight must be positive, got {weight}")
+    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir, ["is_fraud", "category"]), ratio)
+    table = StoredTable(spark, store_root or f"{warehouse_dir(spark)}/category_risk")
+    table.replace(prof.category_risk(split_rows.where(F.col("split") == splits.TRAIN), weight))
+    risks = table.read()
+    overall = risks.where(F.col("category").isNull()).first()["category_risk"]
+    return split_rows.join(risks, "category", "left").select(
+        "row_pos", "trans_num", "split", "category", F.coalesce("category_risk", F.lit(overall)).alias("category_risk"))
+
+
 # ---------------------------------------------------------------- profiles
 
 def describe_numeric(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:

@@ -160,3 +160,14 @@ def test_row_numbers_hold_over_thousands_of_partitions(spark):
     rows = sorted((r["row_pos"], r["k"]) for r in ranked.collect())
     assert [p for p, _ in rows] == list(range(1, 6001))
     assert [k for _, k in rows] == sorted(k for _, k in rows)
+
+
+def test_threshold_metrics_with_tied_scores(spark):
+    values = [.9, .8, .8, .7, .6, .5, .4, .3, .2, .1]
+    labels = [1, 0, 1, 0, 1, 0, 0, 0, 0, 0]
+    rows = spark.createDataFrame([("m", f"t{i}", s, f) for i, (s, f) in enumerate(zip(values, labels))],
+                                 "model string, trans_num string, score double, is_fraud long")
+    found = {r["rule"]: r for r in metrics.threshold_metrics(rows, F.lit(0.5), [20]).collect()}
+    assert [found["fixed"][c] for c in ("n_flagged", "n_hit", "precision", "recall", "f1")] == [5, 3, 0.6, 1.0, 0.75]
+    assert found["top_20"]["threshold"] == 0.8
+    assert [found["top_20"][c] for c in ("n_flagged", "n_hit", "precision", "f1")] == [1, 1, 1.0, 0.5]
