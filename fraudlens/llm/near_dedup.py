@@ -5,8 +5,8 @@ Two documents are linked when their sets of word shingles have a similarity (sha
 bits choose a position and each position keeps its smallest hash. Empty positions borrow from filled ones in an order
 that depends on the position alone (optimal densification). Documents with equal bands meet in a bucket, and there
 only one document, the hub, is paired with the others, so pairs grow with the number of documents and not with its
-square. Pairs are confirmed on full shingle sets. Then buckets that still hold several groups get another hub, until
-a round links nothing new.
+square. Pairs whose signatures agree enough are confirmed on full shingle sets. Then buckets that still hold several
+groups get more hubs, until a round links nothing new.
 
 Documents with equal sets are one node throughout, so any number of copies costs no pairs.
 """
@@ -14,10 +14,11 @@ Documents with equal sets are one node throughout, so any number of copies costs
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.llm.tables import read_table, stored
@@ -30,6 +31,13 @@ POSITIONS = 128
 BAND_ROWS = 4
 #: Hubs that a bucket has in each round after the first.
 LATER_HUBS = 4
+#: Bits that a sketch keeps of each signature position.
+SKETCH_BITS = 4
+#: Positions in which the sketches of a pair must agree before its texts are compared. Pairs with a similarity of exactly
+#: 0.75 agree in 98 of the 128 on average, with a standard deviation of 5.
+LEAST_AGREEING = 74
+#: Sets smaller than this fill too few positions for such an estimate; their short texts are compared at once.
+SKETCHED_SIZE = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,28 +69,45 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return values
 
 
-def bands(shingles: np.ndarray) -> np.ndarray:
-    """One hash for each band of :data:`BAND_ROWS` signature positions."""
-    rows = signature(shingles).reshape(-1, BAND_ROWS)
+def bands(positions: np.ndarray) -> np.ndarray:
+    """One hash for each band of :data:`BAND_ROWS` positions of a signature."""
+    rows = positions.reshape(-1, BAND_ROWS)
     out = np.arange(1, len(rows) + 1, dtype=np.uint64) * _STEP
     for k in range(BAND_ROWS):
         out = mix((out ^ rows[:, k]) * _STEP)
     return out
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the size of its shingle set, a digest of the set, and its band hashes."""
+def sketch(positions: np.ndarray) -> np.ndarray:
+    """The lowest bits of all positions of a signature: first bit 0 of each position, 64 to a number, then bit 1, and so on."""
+    bits = positions[None, :] >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.packbits(bits.astype(np.uint8).ravel()).view(np.int64)
+
+
+def _sketches_agree(a: str, b: str) -> Column:
+    """Whether the sketches in two columns agree in enough positions."""
+    words = POSITIONS // 64
+    differing = [reduce(Column.bitwiseOR, [F.col(a)[k].bitwiseXOR(F.col(b)[k]) for k in range(w, words * SKETCH_BITS, words)])
+                 for w in range(words)]
+    return sum((F.bit_count(d) for d in differing), F.lit(0)) <= POSITIONS - LEAST_AGREEING
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document the size of its shingle set, a digest of the set, its band hashes and its sketch."""
     import hashlib
 
     for batch in batches:
-        sizes, digests, banded = [], [], []
+        sizes, digests, banded, sketches = [], [], [], []
         for found in shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS):
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            banded.append(bands(found).view(np.int64) if len(found) else None)
+            positions = signature(found) if len(found) else None
+            banded.append(None if positions is None else bands(positions).view(np.int64))
+            sketches.append(None if positions is None else sketch(positions))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(banded, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "bands"])
+             pa.array(banded, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,15 +157,16 @@ def merge_roots(roots: DataFrame, newer: DataFrame) -> DataFrame:
                   .select("node", F.coalesce("_new", "root").alias("root")), "roots")
 
 
-def _meetings(placed: DataFrame) -> DataFrame:
-    """``band, node, size, weight, bands`` of all buckets with company, ``bands`` being all of the node's in that table.
+def _meetings(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``band, node, size, weight, bands, sketch`` of all buckets with company, ``bands`` being all of the node's in that table.
 
     A node weighs more the more company it has in all.
     """
     sizes = stored(placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "bucket-sizes")
     met = stored(placed.join(sizes, "band"), "buckets")
-    weights = met.groupBy("node").agg(F.sum("n").alias("weight"), F.collect_list("band").alias("bands"))
-    return stored(met.drop("n").join(weights, "node"), "meetings")
+    weights = met.groupBy("node", "size").agg(F.sum("n").alias("weight"), F.collect_list("band").alias("bands")) \
+        .join(sketches, ["node", "size"])
+    return stored(met.drop("n").join(weights, ["node", "size"]), "meetings")
 
 
 def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
@@ -149,7 +175,7 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     The first hub of a bucket is its node with the most company, which is usually the text that the others were copied
     from. Later hubs, a few at a time, follow hashes and are paired only with nodes of other groups, until a round links
     nothing. A node that meets one hub in several buckets is paired with it in the first of them only, and not at all if
-    the sizes of their sets alone rule out a link.
+    their sketches or the sizes of their sets rule out a link.
     """
     known = meetings.select("node").distinct()
     texts = stored(texts.hint("merge").join(known, F.col("doc_id") == F.col("node"), "left_semi"), "met-texts")
@@ -158,14 +184,16 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     while True:
         state = meetings.join(roots, "node")
         orders = [F.xxhash64("node", F.lit(turn), F.lit(k)) for k in range(LATER_HUBS)] if turn else [F.col("weight")]
-        chosen = F.array(*(F.max(F.struct(o.alias("order"), F.col("node"), F.col("root"), F.col("size"))) for o in orders))
+        chosen = F.array(*(F.max(F.struct(o.alias("order"), "node", "root", "size", "sketch")) for o in orders))
         hubs = stored(state.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), chosen.alias("hubs"))
                       .where("low != high").select("band", F.explode("hubs").alias("h"))
-                      .groupBy(F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root"), F.col("h.size").alias("hub_size"))
+                      .groupBy(F.col("h.node").alias("hub"), F.col("h.root").alias("hub_root"), F.col("h.size").alias("hub_size"),
+                               F.col("h.sketch").alias("hub_sketch"))
                       .agg(F.collect_set("band").alias("hub_bands")).select("*", F.explode("hub_bands").alias("band")), "hubs")
         first_meeting = F.col("band") == F.array_intersect("bands", "hub_bands")[0]
         sizes_agree = 100 * F.least("size", "hub_size") >= PERCENT * F.greatest("size", "hub_size")
-        pairs = state.join(hubs, "band").where((F.col("root") != F.col("hub_root")) & sizes_agree & first_meeting) \
+        may_link = sizes_agree & ((F.least("size", "hub_size") < SKETCHED_SIZE) | _sketches_agree("sketch", "hub_sketch"))
+        pairs = state.join(hubs, "band").where((F.col("root") != F.col("hub_root")) & may_link & first_meeting) \
             .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         links = _links(pairs, texts)
@@ -190,13 +218,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    rows = stored(texts.mapInArrow(_sketch, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
+    rows = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "sketches")
     equal = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
+    sketches = equal.groupBy(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).agg(F.max("sketch").alias("sketch"))
     nodes = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     placed = stored(equal.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                             F.explode(F.array_distinct("bands")).alias("band")), "bands")
-    roots = _group(_meetings(placed), texts)
+    roots = _group(_meetings(placed, sketches), texts)
     named = equal.select("doc_id", "digest").join(nodes, "digest").join(roots, "node", "left") \
         .select(F.col("doc_id").alias("_id"), F.coalesce("root", "node").alias("component_id")).distinct()
     return rows.select("doc_id", "n_shingles").join(stored(named, "groups"), F.col("doc_id") == F.col("_id"), "left") \
