@@ -18,7 +18,7 @@ Cards much larger than the rest are split into time slices (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,11 +68,6 @@ def _history(keys: Sequence[str]) -> Window:
     return _strict(keys).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def trailing_counts(df: DataFrame, spans: dict[str, int], card: str = "cc_num") -> dict[str, Column]:
-    """Row counts of the card over ``[t - span, t]`` for each named span, peers included."""
-    return {name: F.count(F.lit(1)).over(_trailing([card], span)) for name, span in spans.items()}
-
-
 def window_features(df: DataFrame, card: str = "cc_num") -> DataFrame:
     """Add the eleven window features to rows carrying ``trans_ts`` and the second key."""
     day_w = _trailing([card], DAY)
@@ -111,15 +106,42 @@ CARRY_TOTALS, CARRY_CATEGORY, HALO, REAL = 0, 1, 2, 3
 
 
 def hot_cards(rows: DataFrame, threshold: int) -> list:
-    """Cards with more than ``threshold`` rows (map-side counted; the list is bounded by rows / threshold)."""
+    """Cards with more than ``threshold`` rows (map-side counted; the list is bounded by rows / threshold).
+
+    Rows without a card number count as one card, None.
+    """
     counts = rows.groupBy("cc_num").agg(F.count(F.lit(1)).alias("__n")) \
-        .where((F.col("__n") > F.lit(int(threshold))) & F.col("cc_num").isNotNull())
+        .where(F.col("__n") > F.lit(int(threshold)))
     found = [r["cc_num"] for r in counts.select("cc_num").limit(MAX_HOT_CARDS + 1).collect()]
     if len(found) > MAX_HOT_CARDS:
         raise ValueError("too many hot cards; raise the hot-card threshold")
     return found
 
 
+def by_card_size(rows: DataFrame, plain: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame],
+                 hot_card_rows: int | None) -> DataFrame:
+    """``sliced`` of the cards with more than ``hot_card_rows`` rows and ``plain`` of the others; None skips the check."""
+    hot = hot_cards(rows, hot_card_rows) if hot_card_rows else []
+    if not hot:
+        return plain(rows)
+    is_hot = F.when(F.col("cc_num").isNull(), F.lit(None in hot)).otherwise(F.col("cc_num").isin([c for c in hot if c is not None]))
+    return plain(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
+
+
+def time_slices(df: DataFrame, slice_seconds: int, longest_span: int) -> DataFrame:
+    """Rows by time slice (``ROLE`` REAL), and halo copies of each slice's last ``longest_span`` seconds in the next one.
+
+    A trailing frame of at most that span is then complete within its slice.
+    """
+    if slice_seconds < longest_span:
+        raise ValueError("slices must be at least as long as the longest trailing span")
+    width = F.lit(int(slice_seconds))
+    real = df.withColumns({SLICE: F.floor(F.col(SEC) / width).cast("long"), ROLE: F.lit(REAL)})
+    halo = real.where(F.col(SEC) >= (F.col(SLICE) + 1) * width - F.lit(int(longest_span))) \
+        .withColumns({SLICE: F.col(SLICE) + 1, ROLE: F.lit(HALO)})
+    return real.unionByName(halo)
+
+
 def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, card: str = "cc_num") -> DataFrame:
     """The window features computed per (card, time slice) instead of per card.
 
@@ -135,13 +157,8 @@ def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, ca
       They sort first (NULL time) and feed the cumulative features, which thus
       never need the card's full history in one place.
     """
-    if slice_seconds < WEEK:
-        raise ValueError("slices must be at least as long as the longest trailing span")
-    width = F.lit(int(slice_seconds))
-    real = df.withColumns({SLICE: F.floor(F.col(SEC) / width).cast("long"), ROLE: F.lit(REAL)})
-    halo = real.where(F.col(SEC) >= (F.col(SLICE) + 1) * width - F.lit(WEEK)) \
-        .withColumns({SLICE: F.col(SLICE) + 1, ROLE: F.lit(HALO)})
-    per_category = real.groupBy(card, SLICE, "category").agg(
+    rows = time_slices(df, slice_seconds, WEEK)
+    per_category = rows.where(F.col(ROLE) == REAL).groupBy(card, SLICE, "category").agg(
         F.count(F.lit(1)).alias("__n"), F.sum(F.coalesce(F.col("amt"), F.lit(0.0))).alias("__amt"),
         F.count("amt").alias("__nn"), F.max(SEC).alias("__last"))
     per_slice = per_category.groupBy(card, SLICE).agg(
@@ -154,7 +171,7 @@ def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, ca
     earlier_cat = Window.partitionBy(card, "category").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     categories = per_category.select(card, SLICE, "category", F.lit(CARRY_CATEGORY).alias(ROLE),
                                      F.sum("__n").over(earlier_cat).alias("__c_cat"))
-    return windows_with_carry(real.unionByName(halo), totals, categories, [card, SLICE])
+    return windows_with_carry(rows, totals, categories, [card, SLICE])
 
 
 def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame, keys: list[str]) -> DataFrame:
@@ -209,13 +226,8 @@ def build_features(transactions: DataFrame, carry: Sequence[str] = (), hot_card_
     """
     base = row_features(with_event_time(transactions.select(*TRANSACTION_COLUMNS, *carry)))
     columns = [*FEATURE_TABLE_COLUMNS, *carry]
-    hot = hot_cards(base, hot_card_rows) if hot_card_rows else []
-    if not hot:
-        return window_features(base).select(*columns)
-    is_hot = F.col("cc_num").isin(hot)
-    cold = window_features(base.where(F.col("cc_num").isNull() | ~is_hot)).select(*columns)
-    sliced = sliced_window_features(base.where(is_hot), slice_seconds).select(*columns)
-    return cold.unionByName(sliced)
+    return by_card_size(base, lambda rows: window_features(rows).select(*columns),
+                        lambda rows: sliced_window_features(rows, slice_seconds).select(*columns), hot_card_rows)
 
 
 def same_card() -> Column:
@@ -272,18 +284,18 @@ def merge_restated(stored: DataFrame, restated: DataFrame, cutoffs: DataFrame) -
     return kept.select(*FEATURE_TABLE_COLUMNS).unionByName(restated.select(*FEATURE_TABLE_COLUMNS))
 
 
-def card_history_deviation(transactions: DataFrame) -> DataFrame:
-    """Gap since the card's previous transaction, its 24-hour count and amount against its earlier mean."""
-    base = with_event_time(transactions.select("trans_num", "cc_num", "trans_date", "trans_time", "amt"))
-    card = ["cc_num"]
-    hist = F.avg("amt").over(_history(card))
-    out = base.withColumns({
-        "time_since_last_tx_sec": (F.col(SEC) - F.lag(SEC).over(_strict(card))).cast("long"),
-        "tx_in_last_24h": F.count(F.lit(1)).over(_trailing(card, DAY)),
-        "avg_amt_historical": hist,
-    }).withColumn("amt_ratio_to_avg", F.try_divide(F.col("amt"), F.col("avg_amt_historical")))
-    return out.select("trans_num", "cc_num", "trans_ts", "amt", "time_since_last_tx_sec", "tx_in_last_24h",
-                      "avg_amt_historical", "amt_ratio_to_avg")
+def card_history_deviation(transactions: DataFrame, hot_card_rows: int | None = HOT_CARD_ROWS,
+                           slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Gap since the card's previous transaction, its 24-hour count and amount against its earlier mean.
+
+    Hot cards are split into time slices as in :func:`build_features`.
+    """
+    columns = ["trans_num", "cc_num", "trans_ts", "amt", "time_since_last_tx_sec", "tx_in_last_24h",
+               "avg_amt_historical", "amt_ratio_to_avg"]
+    base = with_event_time(transactions.select("trans_num", "cc_num", "trans_date", "trans_time", "amt",
+                                               "category", "merchant"))
+    return by_card_size(base, lambda rows: window_features(rows).select(*columns),
+                        lambda rows: sliced_window_features(rows, slice_seconds).select(*columns), hot_card_rows)
 
 
 def span_name(span: int) -> str:
@@ -297,11 +309,25 @@ def span_name(span: int) -> str:
     return f"tx_in_last_{span}s"
 
 
-def tx_in_last_span(transactions: DataFrame, spans: Sequence[int] = (6 * HOUR, HOUR)) -> DataFrame:
-    """Trailing per-card counts for each span in seconds, both ends inclusive, peers counted."""
+def tx_in_last_span(transactions: DataFrame, spans: Sequence[int] = (6 * HOUR, HOUR),
+                    hot_card_rows: int | None = HOT_CARD_ROWS, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Trailing per-card counts for each span in seconds, both ends inclusive, peers counted.
+
+    Hot cards are split into time slices, which are at least as long as the longest span.
+    """
+    named = {span_name(s): int(s) for s in spans}
+    columns = ["trans_num", "cc_num", "trans_ts", *named]
+    longest = max(named.values(), default=0)
+
+    def counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.withColumns({n: F.count(F.lit(1)).over(_trailing(keys, span)) for n, span in named.items()})
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        return counts(time_slices(rows, max(slice_seconds, longest), longest), ["cc_num", SLICE]) \
+            .where(F.col(ROLE) == REAL).select(*columns)
+
     base = with_event_time(transactions.select("trans_num", "cc_num", "trans_date", "trans_time"))
-    counts = trailing_counts(base, {span_name(s): int(s) for s in spans})
-    return base.withColumns(counts).select("trans_num", "cc_num", "trans_ts", *counts.keys())
+    return by_card_size(base, lambda rows: counts(rows, ["cc_num"]).select(*columns), sliced, hot_card_rows)
 
 
 def log_scaled_features(features: DataFrame) -> DataFrame:

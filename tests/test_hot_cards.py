@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root
 from fraudlens.operators import features as feat
@@ -20,6 +21,23 @@ def test_sliced_cards_match_plain_windows(spark, folder, threshold, slice_days):
     assert_same_rows(sliced, plain, rel=1e-9, abs_tol=1e-7)
 
 
+@pytest.mark.parametrize("folder,threshold", [("sf0.01", 50), ("odd", 5)])
+@pytest.mark.parametrize("job", [feat.card_history_deviation, feat.tx_in_last_span])
+def test_narrow_card_windows_match_when_sliced(spark, job, folder, threshold):
+    tx = read_transactions(spark, os.path.join(data_root(), folder))
+    plain = job(tx, hot_card_rows=None).toPandas()
+    sliced = job(tx, hot_card_rows=threshold, slice_seconds=7 * feat.DAY).toPandas()
+    assert_same_rows(sliced, plain, rel=1e-9, abs_tol=1e-7)
+
+
+def test_rows_without_a_card_number_can_be_sliced(spark, sf0001):
+    tx = read_transactions(spark, sf0001).withColumn("cc_num", F.lit(None).cast("long"))
+    assert feat.hot_cards(tx, 100) == [None]
+    plain = feat.build_features(tx, hot_card_rows=None).toPandas()
+    sliced = feat.build_features(tx, hot_card_rows=100).toPandas()
+    assert_same_rows(sliced, plain, rel=1e-9, abs_tol=1e-7)
+
+
 def test_slices_shorter_than_a_week_are_rejected(spark, sf0001):
     tx = read_transactions(spark, sf0001)
     with pytest.raises(ValueError):
