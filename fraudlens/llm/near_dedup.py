@@ -1,4 +1,4 @@
-"""Near-duplicate documents by one-permutation MinHash, banded buckets and star-shaped candidates.
+"""Near-duplicate documents by one-permutation MinHash, star-shaped candidates and an exact join for what they leave.
 
 Two documents are linked when their sets of word shingles have a similarity (shared over all shingles) of at least
 0.75; a group is everything reachable over links. One hash of every shingle serves all signature positions: its top
@@ -8,6 +8,10 @@ only one document, the hub, is paired with the others, so pairs grow with the nu
 square. Pairs whose signatures agree enough are confirmed on full shingle sets. Then buckets that still hold several
 groups get more hubs, until a round links nothing new.
 
+Stars find most links cheaply, but can miss some. An exact join then finds every link that is left between two groups.
+The shingles of all sets are put in one order, rare ones first. Two sets that are similar enough must share one of
+their first shingles in that order, so only sets that do, and that are in different groups, are compared.
+
 Documents with equal sets are one node throughout, so any number of copies costs no pairs.
 """
 
@@ -38,6 +42,10 @@ SKETCH_BITS = 4
 LEAST_AGREEING = 74
 #: Sets smaller than this fill too few positions for such an estimate; their short texts are compared at once.
 SKETCHED_SIZE = 16
+#: About how many documents are read to learn which shingles are common, and how many of those are kept. They only decide
+#: how many pairs are compared; any order of shingles finds the same links.
+SAMPLED_DOCUMENTS = 10_000
+COMMON_SHINGLES = 200_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -207,6 +215,75 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
         turn += 1
 
 
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most common shingles of a sample of documents, ascending, and in how many of them each occurs."""
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for found in shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS):
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
+
+    every = max(1, texts.count() // SAMPLED_DOCUMENTS)
+    counted = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(shingles, "shingle long") \
+        .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2").orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
+    found = counted.toArrow()
+    values, counts = (found.column(c).to_numpy() for c in ("shingle", "n"))
+    values = values.astype(np.int64).view(np.uint64)
+    order = np.argsort(values)
+    return values[order], counts[order]
+
+
+def first_shingles(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """The first shingles of a set in the common order, and how many of them count against sets of its size or larger.
+
+    A similar set shares at least 75% of this one's shingles, so one of the shared ones is among the first quarter. It
+    shares at least six in seven if it is not smaller.
+    """
+    n = len(shingles)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        shingles = shingles[np.argsort(np.where(common[at] == shingles, counts[at], 0), kind="stable")]
+    return shingles[:n + 1 + -PERCENT * n // 100], n + 1 + -2 * PERCENT * n // (100 + PERCENT)
+
+
+def _links_between(roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links ``a, b`` between nodes of different groups, given the ``node, root`` of every node."""
+    common, counts = _common_shingles(texts)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, firsts, against_larger = [], [], []
+            for found in shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS):
+                first, few = first_shingles(found, common, counts)
+                sizes.append(len(found))
+                firsts.append(first.view(np.int64) if len(found) else [])
+                against_larger.append(few)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(against_larger, pa.int64())],
+                names=["node", "size", "firsts", "few"])
+
+    placed = stored(texts.mapInArrow(describe, "node long, size long, firsts array<long>, few long").join(roots, "node")
+                    .select("node", "root", "size", "few", F.posexplode("firsts").alias("place", "shingle"))
+                    .withColumn("few", F.col("place") < F.col("few")), "first-shingles")
+    mixed = stored(placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("few").alias("few"))
+                   .where("low != high AND few").select("shingle"), "mixed-shingles")
+    met = stored(placed.join(mixed, "shingle"), "met-shingles")
+    small, large = met.where("few").drop("few").toDF("shingle", "a", "ra", "na", "pa"), met.drop("few").toDF("shingle", "b", "rb", "nb", "pb")
+    sizes_agree = (F.col("na") <= F.col("nb")) & (100 * F.col("na") >= PERCENT * F.col("nb"))
+    # At the first shingle that two sets share, what follows must still hold enough for a link.
+    may_link = (100 + PERCENT) * F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= PERCENT * (F.col("na") + F.col("nb"))
+    pairs = small.join(large, "shingle").where((F.col("ra") != F.col("rb")) & sizes_agree & may_link) \
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _links(stored(pairs, "pairs"), texts)
+
+
+def _complete(roots: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, root`` after all links that are left between groups were followed."""
+    left, right = roots.toDF("a", "ra"), roots.toDF("b", "rb")
+    between = stored(_links_between(roots, texts).join(left, "a").join(right, "b")
+                     .select(F.col("ra").alias("a"), F.col("rb").alias("b")), "links")
+    return roots if between.isEmpty() else merge_roots(roots, smallest_reachable(between))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of every document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -225,9 +302,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = stored(equal.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                             F.explode(F.array_distinct("bands")).alias("band")), "bands")
-    roots = _group(_meetings(placed, sketches), texts)
-    named = equal.select("doc_id", "digest").join(nodes, "digest").join(roots, "node", "left") \
-        .select(F.col("doc_id").alias("_id"), F.coalesce("root", "node").alias("component_id")).distinct()
+    starred = _group(_meetings(placed, sketches), texts)
+    roots = _complete(stored(nodes.select("node").distinct().join(starred, "node", "left")
+                             .select("node", F.coalesce("root", "node").alias("root")), "roots"), texts)
+    named = equal.select("doc_id", "digest").join(nodes, "digest").join(roots, "node") \
+        .select(F.col("doc_id").alias("_id"), F.col("root").alias("component_id")).distinct()
     return rows.select("doc_id", "n_shingles").join(stored(named, "groups"), F.col("doc_id") == F.col("_id"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
