@@ -2,20 +2,22 @@
 
 The tables behind the exploratory charts, computed over all rows. Everything
 is a grouped aggregation with map-side partial aggregation; exact quantiles
-use the distributed ranking of :mod:`fraudlens.operators.ordering` instead of
-holding a group's values in one task, and the approximate variants use
-``percentile_approx`` with a stated rank error.
+are selected by counting (:mod:`fraudlens.operators.selection`), and the
+approximate variants use ``percentile_approx`` with a stated rank error.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fraudlens.functions import scalars
-from fraudlens.operators.ordering import MAX_BROADCAST_GROUPS, rank_with_sizes
+from fraudlens.operators.ordering import MAX_BROADCAST_GROUPS
+from fraudlens.operators.selection import values_at_ranks
 from fraudlens.session import ship_package
 
 QUARTILES: tuple[float, ...] = (0.25, 0.5, 0.75)
@@ -34,35 +36,23 @@ def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
 def exact_quantiles(values: DataFrame, groups: Sequence[str], qs: Sequence[float] = QUARTILES) -> DataFrame:
     """Per group, the value at position (n − 1)·q of the ascending values, linearly interpolated.
 
-    Only the two neighbouring ranks of each requested position are kept after a
-    distributed sort; the result holds one row per group with ``q_<i>`` columns and the size ``n``.
+    The two neighbouring ranks of each position are found by counting, not by sorting the values; the result holds one row
+    per group with ``q_<i>`` columns and the size ``n``.
     """
-    ranked, sizes = rank_with_sizes(values, groups, [F.col("value")], "__rank")
-    counts = sizes.withColumnRenamed("n", "__n")
-    needed = []
-    for i, q in enumerate(qs):
-        pos = (F.col("__n") - 1).cast("double") * F.lit(float(q))
-        needed.append(counts.select(*groups, F.lit(i).alias("__qi"), pos.alias("__pos"),
-                                    (F.floor(pos) + 1).cast("long").alias("__r")))
-        needed.append(counts.select(*groups, F.lit(i).alias("__qi"), pos.alias("__pos"),
-                                    (F.ceil(pos) + 1).cast("long").alias("__r")))
-    wanted = needed[0]
-    for extra in needed[1:]:
-        wanted = wanted.unionByName(extra)
-    wanted = wanted.dropDuplicates()
-    renamed = wanted.select(*[F.col(g).alias(f"__w_{g}") for g in groups], "__qi", "__pos", "__r")
-    cond = [F.col(g).eqNullSafe(F.col(f"__w_{g}")) for g in groups] + [F.col("__rank") == F.col("__r")]
-    picked = ranked.join(F.broadcast(renamed), cond, "inner")
-    per_q = picked.groupBy(*groups, "__qi").agg(
-        F.first("__pos").alias("__pos"),
-        F.min_by("value", "__rank").alias("__lo"),
-        F.max_by("value", "__rank").alias("__hi"),
-    )
-    frac = F.col("__pos") - F.floor(F.col("__pos"))
-    per_q = per_q.withColumn("__q", F.col("__lo") + (F.col("__hi") - F.col("__lo")) * frac)
-    out = per_q.groupBy(*groups).pivot("__qi", list(range(len(qs)))).agg(F.first("__q"))
-    out = out.join(F.broadcast(counts), list(groups))
-    return out.select(*groups, *[F.col(str(i)).alias(f"q_{i}") for i in range(len(qs))], F.col("__n").alias("n"))
+    def around(n: int, q: float) -> tuple[int, int, float]:
+        place = (n - 1) * q
+        return math.floor(place), math.ceil(place), place - math.floor(place)
+
+    found, sizes = values_at_ranks(values, groups, lambda n: [r for q in qs for r in around(n, q)[:2]] if n else [])
+    at = {(v.group, v.rank): v.value for v in found}
+    rows = []
+    for key, n in sizes.items():
+        if n:
+            ends = [(at[key, low], at[key, high], part) for low, high, part in (around(n, q) for q in qs)]
+            rows.append((*key, *(float(low + (high - low) * part) for low, high, part in ends), n))
+    schema = T.StructType([*(values.schema[g] for g in groups), *(T.StructField(f"q_{i}", T.DoubleType()) for i in range(len(qs))),
+                           T.StructField("n", T.LongType())])
+    return values.sparkSession.createDataFrame(rows, schema)
 
 
 def approx_quantiles(values: DataFrame, groups: Sequence[str], qs: Sequence[float] = QUARTILES,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import scalars
 from fraudlens.operators.ordering import global_row_number
+from fraudlens.operators.selection import first_rows_by, mark_first_rows
 
 TRAIN = "train"
 HOLDOUT = "holdout"
@@ -44,9 +45,15 @@ def time_ordered_split(ranked: DataFrame, ratio: float = 0.8) -> tuple[DataFrame
     return ranked.withColumn("split", split_column(n_train)), n_rows, n_train
 
 
-def first_rows(ranked: DataFrame, n: int) -> DataFrame:
-    """Rows with ``row_pos <= n``: a filter on the rank, not a sort with limit."""
-    return ranked.where(F.col("row_pos") <= F.lit(int(n)))
+def with_split(df: DataFrame, ratio: float = 0.8) -> DataFrame:
+    """Add ``split`` as :func:`time_ordered_split` does, without sorting the table or numbering its rows."""
+    marked = mark_first_rows(df, scalars.epoch_seconds(scalars.trans_ts()), ["trans_num"], train_size(df.count(), ratio))
+    return marked.withColumn("split", F.when(F.col("is_first"), F.lit(TRAIN)).otherwise(F.lit(HOLDOUT))).drop("is_first")
+
+
+def first_rows(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows in (trans_ts, trans_num) order, without their positions; the table is not sorted."""
+    return first_rows_by(df, scalars.epoch_seconds(scalars.trans_ts()), ["trans_num"], n)
 
 
 def chunk_index(n_train: int, size: int):
@@ -77,12 +84,10 @@ def sample_key(seed: int):
 def exact_sample(rows: DataFrame, n: int, seed: int = 87) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniformly without replacement, repeatable from ``seed``.
 
-    Rows are ranked by a seeded hash of their position (ties by position) and the
-    first ``n`` kept, which is a uniform random subset for a well-mixed hash.
+    The ``n`` rows with the smallest seeded hash of their position (ties by position) are kept, which is a uniform random
+    subset for a well-mixed hash.
     """
-    keyed = rows.withColumn("__sample_key", sample_key(seed))
-    ranked = global_row_number(keyed, ["__sample_key", "row_pos"], "__sample_rank")
-    return ranked.where(F.col("__sample_rank") <= F.lit(int(n))).drop("__sample_key", "__sample_rank")
+    return first_rows_by(rows, sample_key(seed), ["row_pos"], n)
 
 
 def class_weight_row(split_rows: DataFrame) -> DataFrame:

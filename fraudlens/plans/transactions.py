@@ -97,8 +97,8 @@ def ranked_transactions(spark: SparkSession, data_dir: str, columns: Sequence[st
 
 def first_rows_by_time(spark: SparkSession, data_dir: str, n: int = 1_000_000) -> DataFrame:
     """The earliest ``n`` rows in (trans_ts, trans_num) order, with their position."""
-    ranked = ranked_transactions(spark, data_dir)
-    return splits.first_rows(ranked, n).select(*TRANSACTION_COLUMNS, "row_pos")
+    first = splits.first_rows(read_transactions(spark, data_dir), n)
+    return splits.with_row_pos(first).select(*TRANSACTION_COLUMNS, "row_pos")
 
 
 def time_ordered_split(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
@@ -109,8 +109,8 @@ def time_ordered_split(spark: SparkSession, data_dir: str, ratio: float = 0.8) -
 
 def early_stopping_sample(spark: SparkSession, data_dir: str, n: int = 10_000) -> DataFrame:
     """The first ``n`` rows of the whole table in time order, used to stop training early."""
-    ranked = ranked_transactions(spark, data_dir, ["is_fraud"])
-    return splits.first_rows(ranked, n).select("row_pos", "trans_num", "is_fraud")
+    labels = read_transactions(spark, data_dir).select("trans_num", "trans_date", "trans_time", "is_fraud")
+    return splits.with_row_pos(splits.first_rows(labels, n)).select("row_pos", "trans_num", "is_fraud")
 
 
 def time_chunks(spark: SparkSession, data_dir: str, size: int = 5000, ratio: float = 0.8) -> DataFrame:
@@ -129,8 +129,8 @@ def train_sample(spark: SparkSession, data_dir: str, n: int = 500_000, seed: int
 
 def class_weight(spark: SparkSession, data_dir: str, ratio: float = 0.8) -> DataFrame:
     """Genuine rows over fraud rows in the train split (1.0 without fraud)."""
-    split_rows, _, _ = splits.time_ordered_split(ranked_transactions(spark, data_dir, ["is_fraud"]), ratio)
-    return splits.class_weight_row(split_rows)
+    labels = read_transactions(spark, data_dir).select("trans_num", "trans_date", "trans_time", "is_fraud")
+    return splits.class_weight_row(splits.with_split(labels, ratio))
 
 
 def category_risk_score(spark: SparkSession, data_dir: str, weight: float = 100.0, ratio: float = 0.8,

@@ -94,7 +94,7 @@ class StoredTable:
             out = out.unionByName(extra)
         return out
 
-    def replace(self, df: DataFrame) -> str:
+    def replace(self, df: DataFrame, partition_by: str | None = None) -> str:
         """Write ``df`` as a new snapshot; it becomes current only once fully committed.
 
         Batches of older snapshots are not part of the new one, so a replacement
@@ -103,7 +103,7 @@ class StoredTable:
         all_versions = _children(self.spark, self.root, "version=")
         seq = max([_seq(n) for n in all_versions], default=0) + 1
         path = f"{self.root}/version={seq:08d}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         return path
 
     def has_batch(self, batch_id: str) -> bool:

@@ -9,6 +9,8 @@ from fraudlens.schema import TRANSACTION_COLUMNS
 TRANSACTIONS = "card_transactions"
 LANDING = "landing_lines"
 HOLDOUT_SCORES = "holdout_scores"
+FEATURE_BATCHES = "feature_batches"
+SCORE_BATCHES = "score_batches"
 
 
 def table_path(base_dir: str, name: str) -> str:

@@ -13,7 +13,7 @@ import pytest
 
 from fraudlens.session import build_session
 
-TABLES = ("card_transactions", "landing_lines", "holdout_scores")
+TABLES = ("card_transactions", "landing_lines", "holdout_scores", "feature_batches", "score_batches")
 
 
 def data_root() -> str:
