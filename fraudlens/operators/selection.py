@@ -20,10 +20,10 @@ from pyspark.sql import types as T
 from fraudlens.operators.ordering import MAX_BROADCAST_GROUPS, global_row_number
 
 #: Rows strictly inside a bracket that are few enough to count value by value.
-FEW = 1_000
+FEW = 2_000
 #: Percentiles that cut a bracket, and their accuracy: ranks are off by at most rows / ACCURACY.
-CUTS = 200
-ACCURACY = 2_000
+CUTS = 1_000
+ACCURACY = 10_000
 
 
 @dataclass
