@@ -13,7 +13,9 @@ Frames follow these rules:
   strict order (time, ``trans_num``) and exclude the current row.
 
 Cards much larger than the rest are split into time slices (see
-:func:`sliced_window_features`), so one card never has to fit in one task.
+:func:`sliced_window_features`), so one card never has to fit in one task. Their
+trailing spans are running totals of what enters a span minus what leaves it,
+so the work grows with the rows and not with rows times span.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions import scalars
 from fraudlens.schema import FEATURE_TABLE_COLUMNS, TRANSACTION_COLUMNS
+from fraudlens.session import materialize
 
 DAY = 86_400
 WEEK = 7 * DAY
@@ -93,39 +96,38 @@ def window_features(df: DataFrame, card: str = "cc_num") -> DataFrame:
     })
 
 
-# A card with more rows than this is split into time slices, so no task holds a whole hot card.
-HOT_CARD_ROWS = 1_000_000
+# A card with more rows than this is split into time slices, so no task holds a whole hot card. It also bounds the work of the
+# sliding frames, which add up each row's whole span: a card's frames never exceed this number of rows.
+HOT_CARD_ROWS = 20_000
 # Length of those slices; at least the longest trailing span (seven days).
 SLICE_SECONDS = 28 * DAY
-# Upper bound on the hot-card list kept in the plan (it is at most rows / HOT_CARD_ROWS long).
-MAX_HOT_CARDS = 100_000
 
 SLICE = "__slice"
 ROLE = "__role"
 CARRY_TOTALS, CARRY_CATEGORY, HALO, REAL = 0, 1, 2, 3
+# Rows that take a transaction out of a trailing span again, one second after the span's end.
+LEFT_WEEK, LEFT_DAY, LEFT_HOUR = -3, -2, -1
+# Amounts are added up in these units, as integers, so that taking one out again leaves no rounding error.
+UNITS = 10_000
 
 
-def hot_cards(rows: DataFrame, threshold: int) -> list:
-    """Cards with more than ``threshold`` rows (map-side counted; the list is bounded by rows / threshold).
+def hot_cards(rows: DataFrame, threshold: int) -> DataFrame:
+    """``__hot``, the cards with more than ``threshold`` rows, counted in every task first.
 
-    Rows without a card number count as one card, None.
+    Rows without a card number count as one card, NULL. Written once, since two joins read it.
     """
-    counts = rows.groupBy("cc_num").agg(F.count(F.lit(1)).alias("__n")) \
-        .where(F.col("__n") > F.lit(int(threshold)))
-    found = [r["cc_num"] for r in counts.select("cc_num").limit(MAX_HOT_CARDS + 1).collect()]
-    if len(found) > MAX_HOT_CARDS:
-        raise ValueError("too many hot cards; raise the hot-card threshold")
-    return found
+    counts = rows.groupBy(F.col("cc_num").alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+    return materialize(counts.where(F.col("__n") > F.lit(int(threshold))).select("__hot"))
 
 
 def by_card_size(rows: DataFrame, plain: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame],
                  hot_card_rows: int | None) -> DataFrame:
     """``sliced`` of the cards with more than ``hot_card_rows`` rows and ``plain`` of the others; None skips the check."""
-    hot = hot_cards(rows, hot_card_rows) if hot_card_rows else []
-    if not hot:
+    hot = hot_cards(rows, hot_card_rows) if hot_card_rows else None
+    if hot is None or hot.isEmpty():
         return plain(rows)
-    is_hot = F.when(F.col("cc_num").isNull(), F.lit(None in hot)).otherwise(F.col("cc_num").isin([c for c in hot if c is not None]))
-    return plain(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
+    same = F.col("cc_num").eqNullSafe(F.col("__hot"))
+    return plain(rows.join(hot, same, "left_anti")).unionByName(sliced(rows.join(hot, same, "left_semi")))
 
 
 def time_slices(df: DataFrame, slice_seconds: int, longest_span: int) -> DataFrame:
@@ -174,6 +176,11 @@ def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, ca
     return windows_with_carry(rows, totals, categories, [card, SLICE])
 
 
+def _departures(rows: DataFrame, keys: Sequence[str], role: int, span: int, *columns: str) -> DataFrame:
+    """For every row a narrow one at the first second at which it is no longer within ``span``."""
+    return rows.select(*keys, "amt", *columns, (F.col(SEC) + F.lit(span + 1)).alias(SEC), F.lit(role).alias(ROLE))
+
+
 def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame, keys: list[str]) -> DataFrame:
     """Window features over ``rows`` (``ROLE`` REAL or HALO) with carry-in totals of earlier rows.
 
@@ -182,11 +189,22 @@ def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame
     ``categories`` the row count per ``keys`` and category (``__c_cat``). Only
     REAL rows are returned.
     """
-    rows = rows.unionByName(totals, allowMissingColumns=True).unionByName(categories, allowMissingColumns=True)
+    left = [_departures(rows, keys, LEFT_WEEK, WEEK), _departures(rows, keys, LEFT_DAY, DAY), _departures(rows, keys, LEFT_HOUR, HOUR, "merchant")]
+    for extra in (totals, categories, *left):
+        rows = rows.unionByName(extra, allowMissingColumns=True)
     role = F.col(ROLE)
     counted = role >= F.lit(HALO)
-    one_if_counted = F.when(counted, F.lit(1))
-    amt_if_counted = F.when(counted, F.col("amt"))
+    units = F.round(F.col("amt") * UNITS).cast("long")
+
+    def trailing(value: Column, departure: int, by: Sequence[str] = keys) -> Column:
+        """Running total of what has entered the span minus what has left it: one step a row, however long the span."""
+        upto = Window.partitionBy(*by).orderBy(SEC).rangeBetween(Window.unboundedPreceding, 0)
+        return F.sum(F.when(counted, value).when(role == departure, -value).otherwise(F.lit(0))).over(upto)
+
+    def trailing_mean(departure: int) -> Column:
+        known = F.col("amt").isNotNull().cast("long")
+        return F.try_divide(trailing(F.coalesce(units, F.lit(0)), departure), trailing(known, departure) * UNITS)
+
     amt_weight = F.when(role == REAL, F.coalesce(F.col("amt"), F.lit(0.0))) \
         .when(role == CARRY_TOTALS, F.coalesce(F.col("__c_amt"), F.lit(0.0))).otherwise(F.lit(0.0))
     nn_weight = F.when(role == REAL, F.col("amt").isNotNull().cast("long")) \
@@ -196,16 +214,17 @@ def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame
     history = _history(keys)
     hist_sum = F.sum(amt_weight).over(history)
     hist_n = F.sum(nn_weight).over(history)
-    prev_sec = F.coalesce(F.lag(SEC).over(_strict(keys)), F.max("__c_last").over(Window.partitionBy(*keys)))
+    last_sec = F.last(F.when(counted, F.col(SEC)), ignorenulls=True).over(history)
+    prev_sec = F.coalesce(last_sec, F.max("__c_last").over(Window.partitionBy(*keys)))
     out = rows.withColumns({
         "time_since_last_tx_sec": (F.col(SEC) - prev_sec).cast("long"),
-        "tx_in_last_24h": F.count(one_if_counted).over(_trailing(keys, DAY)),
-        "tx_in_last_7d": F.count(one_if_counted).over(_trailing(keys, WEEK)),
-        "avg_amt_in_last_24h": F.avg(amt_if_counted).over(_trailing(keys, DAY)),
-        "avg_amt_in_last_7d": F.avg(amt_if_counted).over(_trailing(keys, WEEK)),
+        "tx_in_last_24h": trailing(F.lit(1), LEFT_DAY),
+        "tx_in_last_7d": trailing(F.lit(1), LEFT_WEEK),
+        "avg_amt_in_last_24h": trailing_mean(LEFT_DAY),
+        "avg_amt_in_last_7d": trailing_mean(LEFT_WEEK),
         "avg_amt_historical": F.when(hist_n > 0, hist_sum / hist_n),
         "category_tx_count": F.sum(cat_weight).over(_history([*keys, "category"])).cast("long"),
-        "tx_with_same_merch_in_last_1h": F.count(one_if_counted).over(_trailing([*keys, "merchant"], HOUR)),
+        "tx_with_same_merch_in_last_1h": trailing(F.lit(1), LEFT_HOUR, [*keys, "merchant"]),
     }).where(role == REAL).drop("__c_amt", "__c_nn", "__c_last", "__c_cat")
     out = out.withColumn("category_tx_count", F.coalesce(F.col("category_tx_count"), F.lit(0).cast("long")))
     return out.withColumns({

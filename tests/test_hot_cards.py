@@ -15,7 +15,7 @@ from fraudlens.sources.tables import read_transactions
 @pytest.mark.parametrize("folder,threshold,slice_days", [("sf0.01", 50, 7), ("sf0.01", 1000, 30), ("odd", 20, 9)])
 def test_sliced_cards_match_plain_windows(spark, folder, threshold, slice_days):
     tx = read_transactions(spark, os.path.join(data_root(), folder))
-    assert feat.hot_cards(feat.with_event_time(tx), threshold)
+    assert not feat.hot_cards(feat.with_event_time(tx), threshold).isEmpty()
     plain = feat.build_features(tx, hot_card_rows=None).toPandas()
     sliced = feat.build_features(tx, hot_card_rows=threshold, slice_seconds=slice_days * feat.DAY).toPandas()
     assert_same_rows(sliced, plain, rel=1e-9, abs_tol=1e-7)
@@ -32,7 +32,7 @@ def test_narrow_card_windows_match_when_sliced(spark, job, folder, threshold):
 
 def test_rows_without_a_card_number_can_be_sliced(spark, sf0001):
     tx = read_transactions(spark, sf0001).withColumn("cc_num", F.lit(None).cast("long"))
-    assert feat.hot_cards(tx, 100) == [None]
+    assert [r[0] for r in feat.hot_cards(tx, 100).collect()] == [None]
     plain = feat.build_features(tx, hot_card_rows=None).toPandas()
     sliced = feat.build_features(tx, hot_card_rows=100).toPandas()
     assert_same_rows(sliced, plain, rel=1e-9, abs_tol=1e-7)
@@ -42,3 +42,15 @@ def test_slices_shorter_than_a_week_are_rejected(spark, sf0001):
     tx = read_transactions(spark, sf0001)
     with pytest.raises(ValueError):
         feat.build_features(tx, hot_card_rows=10, slice_seconds=feat.DAY).count()
+
+
+def test_trailing_spans_of_a_busy_card_take_one_step_a_row(spark, sf0001):
+    """A sliding frame would add up about 20,000 rows for each of the 60,000 here, 1.2 billion steps a feature."""
+    n, first = 60_000, read_transactions(spark, sf0001).limit(1)
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.floor(F.col("id") * (21 * feat.DAY / n)))
+    busy = first.crossJoin(spark.range(n)).withColumns({
+        "trans_num": F.col("id").cast("string"), "trans_date": F.date_format(at, "yyyy-MM-dd"),
+        "trans_time": F.date_format(at, "HH:mm:ss"), "amt": F.lit(0.1)})
+    built = feat.build_features(busy).where("trans_ts >= '2023-11-23'").agg(
+        F.min("tx_in_last_7d"), F.max("tx_in_last_7d"), F.min("avg_amt_in_last_7d"), F.max("avg_amt_in_last_7d")).first()
+    assert tuple(built) == (n // 3 + 1, n // 3 + 1, 0.1, 0.1)
