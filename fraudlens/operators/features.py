@@ -260,7 +260,7 @@ def new_row_cutoffs(new_rows: DataFrame) -> DataFrame:
         .groupBy("cc_num").agg(F.min("__ts").alias("__cutoff"))
 
 
-def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
+def restate_features(history: DataFrame, new_rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Features of the new rows and of the history rows they change, as a full build over both would give.
 
     Windows only look back, so a card's rows before its earliest new row (its
@@ -271,12 +271,14 @@ def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     are a partial aggregation rather than a window over the card's history.
     History rows come first in the combined input, so ties between a stored row
     and a resent copy are ordered as in a full build over history then new rows.
+    ``carry`` names columns of both inputs that are passed through.
     """
-    new = new_rows.select(*TRANSACTION_COLUMNS)
+    columns = [*TRANSACTION_COLUMNS, *carry]
+    new = new_rows.select(*columns)
     cutoffs = new_row_cutoffs(new)
     card_cuts = cutoffs.select("cc_num", "__cutoff", scalars.epoch_seconds("__cutoff").alias("__cut"))
-    touched = history.select(*TRANSACTION_COLUMNS).join(
-        cutoffs.select(F.col("cc_num").alias("__card")), same_card(), "left_semi").select(*TRANSACTION_COLUMNS)
+    touched = history.select(*columns).join(
+        cutoffs.select(F.col("cc_num").alias("__card")), same_card(), "left_semi").select(*columns)
     both = touched.withColumn("__is_new", F.lit(False)).unionByName(new.withColumn("__is_new", F.lit(True)))
     based = row_features(with_event_time(both)) \
         .join(card_cuts.withColumnRenamed("cc_num", "__card"), same_card()).drop("__card")
@@ -293,14 +295,14 @@ def restate_features(history: DataFrame, new_rows: DataFrame) -> DataFrame:
         .withColumns({SLICE: F.lit(0).cast("long"), ROLE: F.lit(CARRY_CATEGORY)})
     rebuilt = windows_with_carry(real, totals, categories, ["cc_num", SLICE])
     keep = F.col("__is_new") | (F.col("trans_ts") >= F.col("__cutoff"))
-    return rebuilt.where(keep).select(*FEATURE_TABLE_COLUMNS)
+    return rebuilt.where(keep).select(*FEATURE_TABLE_COLUMNS, *carry)
 
 
 def merge_restated(stored: DataFrame, restated: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """The stored feature table with each touched card's rows from its cutoff on replaced by ``restated``."""
+    """The stored feature table with each touched card's rows from its cutoff on replaced by ``restated``; both have the same columns."""
     kept = stored.join(cutoffs.withColumnRenamed("cc_num", "__card"), same_card(), "left") \
         .where(F.col("__cutoff").isNull() | (F.col("trans_ts") < F.col("__cutoff")))
-    return kept.select(*FEATURE_TABLE_COLUMNS).unionByName(restated.select(*FEATURE_TABLE_COLUMNS))
+    return kept.select(*restated.columns).unionByName(restated)
 
 
 def card_history_deviation(transactions: DataFrame, hot_card_rows: int | None = HOT_CARD_ROWS,

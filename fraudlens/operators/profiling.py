@@ -270,6 +270,12 @@ def column_profile(df: DataFrame) -> DataFrame:
         .orderBy("position")
 
 
+def missing_values(stored: DataFrame, n_source_rows: int) -> DataFrame:
+    """Per column of a stored table its position, name and NULL count, with the rows stored and the rows it was built from."""
+    return column_profile(stored).select("position", "column_name", (F.col("n_rows") - F.col("non_null")).alias("n_null"), "n_rows",
+                                         F.lit(n_source_rows).cast("long").alias("n_source_rows"))
+
+
 def narrow_integer_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Smallest of 8, 16, 32 bits holding each integer column's range; 64 with any NULL."""
     aggs: list[Column] = []

@@ -42,16 +42,29 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_feature_transactions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Build the feature table, store it as a new snapshot and return the stored rows.
+    """Build the feature table, store it as a new snapshot with a report on it, and return the stored rows.
 
     The previous snapshot stays current until the new one is fully committed.
     """
     root = store_root or f"{warehouse_dir(spark)}/feature_transactions"
     table = StoredTable(spark, root)
     table.replace(feature_table(spark, data_dir))
+    build_report(spark, root).replace(prof.missing_values(table.read(), read_transactions(spark, data_dir).count()))
     return table.read()
 
 
+def build_report(spark: SparkSession, root: str) -> StoredTable:
+    """The stored report on the last build of the feature table in ``root``."""
+    return StoredTable(spark, f"{root}_report")
+
+
+def feature_build_report(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Build and store the feature table; per column its missing values, with stored and source row counts."""
+    root = store_root or f"{warehouse_dir(spark)}/feature_transactions"
+    build_feature_transactions(spark, data_dir, root)
+    return build_report(spark, root).read()
+
+
 def card_history_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row: gap to the card's previous transaction, 24-hour count, amount against earlier mean."""
     return feat.card_history_deviation(read_transactions(spark, data_dir))

@@ -91,7 +91,7 @@ class StoredTable:
         frames = [self.spark.read.parquet(p) for p in paths]
         out = frames[0]
         for extra in frames[1:]:
-            out = out.unionByName(extra)
+            out = out.unionByName(extra, allowMissingColumns=True)
         return out
 
     def replace(self, df: DataFrame, partition_by: str | None = None) -> str:
@@ -106,11 +106,14 @@ class StoredTable:
         df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
         return path
 
+    def committed_ids(self) -> set[str]:
+        """The ids of all batches ever committed, under any snapshot."""
+        return {n.split("-", 1)[1] for n in _children(self.spark, self.root, "batch=")
+                if _committed(self.spark, f"{self.root}/{n}")}
+
     def has_batch(self, batch_id: str) -> bool:
         """Whether a batch with this id was ever committed, under any snapshot."""
-        suffix = f"-{batch_id}"
-        return any(n.endswith(suffix) and _committed(self.spark, f"{self.root}/{n}")
-                   for n in _children(self.spark, self.root, "batch="))
+        return batch_id in self.committed_ids()
 
     def append(self, df: DataFrame, batch_id: str) -> bool:
         """Write ``df`` as batch ``batch_id`` unless a batch with that id was ever committed.

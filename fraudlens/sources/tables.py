@@ -8,6 +8,7 @@ from fraudlens.schema import TRANSACTION_COLUMNS
 
 TRANSACTIONS = "card_transactions"
 LANDING = "landing_lines"
+ARRIVING = "arriving_lines"
 HOLDOUT_SCORES = "holdout_scores"
 FEATURE_BATCHES = "feature_batches"
 SCORE_BATCHES = "score_batches"
@@ -32,6 +33,11 @@ def read_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, LANDING).select("file_name", "line_no", "line")
 
 
+def read_arriving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw lines of a feed's files: ``file_name``, ``line_no``, ``line``."""
+    return read_table(spark, base_dir, ARRIVING).select("file_name", "line_no", "line")
+
+
 def read_holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored model scores: ``model``, ``trans_num``, ``score``."""
     return read_table(spark, base_dir, HOLDOUT_SCORES).select("model", "trans_num", "score")

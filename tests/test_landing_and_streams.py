@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from fraudlens.operators import features as feat
-from fraudlens.plans import incremental, landing as landing_jobs
-from fraudlens.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from fraudlens.plans import incremental, landing as landing_jobs, transactions
+from fraudlens.schema import FEATURE_TABLE_COLUMNS, INTEGER_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from fraudlens.sources import landing as land
 from fraudlens.sources.store import StoredTable
 from fraudlens.sources.tables import read_landing, read_transactions
@@ -128,7 +128,8 @@ def test_refresh_matches_full_rebuild(spark, sf001):
     history = read_transactions(spark, sf001)
     new_rows = land.loaded_rows(read_landing(spark, sf001)).select(*TRANSACTION_COLUMNS)
     full = feat.build_features(history.unionByName(new_rows))
-    stored = StoredTable(spark, f"{root}/feature_transactions").read()
+    incremental.refresh_feature_transactions(spark, sf001, root)  # the same drop again
+    stored = StoredTable(spark, f"{root}/feature_transactions").read().select(*FEATURE_TABLE_COLUMNS)
     assert_same_rows(stored.toPandas(), full.toPandas(), rel=1e-9)
     cutoffs = feat.new_row_cutoffs(new_rows)
     new_ids = new_rows.select("trans_num").distinct()
@@ -234,6 +235,59 @@ def test_append_completes_a_batch_that_was_stopped(spark, monkeypatch):
         assert sorted(r["trans_num"] for r in out.collect()) == ["t1", "t2"]
 
 
+def test_file_of_a_stopped_append_is_taken_when_it_comes_again(spark, monkeypatch):
+    folder, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="append-")
+    ids = lambda: sorted(r["trans_num"] for r in landing_jobs.append_transaction_files(spark, folder, root).collect())
+    append = StoredTable.append
+    _write_drop(spark, folder, _file("d/a.csv", "t1"))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(StoredTable, "append", lambda table, df, batch: append(table, df, batch) if table.root.endswith("_files") else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ids()
+    _write_drop(spark, folder, _file("d/b.csv", "t2"))
+    assert ids() == ["t2"]
+    _write_drop(spark, folder, _file("d/a.csv", "t1"))
+    assert ids() == ["t1", "t2"] == ids()
+
+
+def test_upserts_and_appends_share_a_store_and_count_their_own_drop(spark):
+    folder, root = tempfile.mkdtemp(prefix="drop-"), tempfile.mkdtemp(prefix="upsert-")
+    counts = []
+    for rows in (_file("d/a.csv", "t1"), _file("d/b.csv", "t2"), _file("d/c.csv", "t2", "t3", amt="5"), _file("d/c.csv", "t2", "t3", amt="5")):
+        _write_drop(spark, folder, rows)
+        _, report = landing_jobs.run_upsert(spark, folder, root)
+        counts.append((report.inserted, report.replaced))
+    assert counts == [(1, 0), (1, 0), (1, 1), (0, 0)]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/reports").select("inserted", "replaced").collect()) == sorted(counts)
+    _write_drop(spark, folder, _file("d/d.csv", "t2", "t4", amt="7"))
+    appended, _ = landing_jobs.run_append(spark, folder, root)
+    assert sorted((r["trans_num"], r["amt"]) for r in appended.collect()) == [("t1", 1.0), ("t2", 5.0), ("t2", 7.0), ("t3", 5.0), ("t4", 7.0)]
+    _write_drop(spark, folder, _file("d/e.csv", "t4", amt="9"))
+    merged, _ = landing_jobs.run_upsert(spark, folder, root)
+    assert sorted((r["trans_num"], r["amt"]) for r in merged.collect()) == [("t1", 1.0), ("t2", 7.0), ("t3", 5.0), ("t4", 9.0)]
+
+
+def test_too_long_integers_are_listed_and_set_aside(spark):
+    values = ["9223372036854775807", "-9223372036854775808", "000000000000000000000042", "9223372036854775808", " -9223372036854775809 "]
+    place = INTEGER_COLUMNS.index("city_pop")
+    lines = [("d/a.csv", 1, HEADER)] + [("d/a.csv", i, GOOD.format(tn=f"t{i}", amt="1").replace("|1000|", f"|{v}|")) for i, v in enumerate(values, 2)]
+    df = drop(spark, lines)
+    found = [tuple(r) for r in land.overflowing_integers(df).orderBy("line_no").collect()]
+    position = TRANSACTION_COLUMNS.index(INTEGER_COLUMNS[place]) + 1
+    assert found == [("d/a.csv", i, position, "city_pop", values[i - 2].strip()) for i in (5, 6)]
+    assert {r["line_no"]: r["reason"] for r in land.malformed_lines(df).collect()} == {5: "number", 6: "number"}
+    assert {r["line_no"]: r["city_pop"] for r in land.loaded_rows(df).collect()} == {2: 2 ** 63 - 1, 3: -2 ** 63, 4: 42}
+
+
+def test_build_report_counts_missing_values(spark, odd):
+    report = {r["column_name"]: r for r in transactions.feature_build_report(spark, odd).collect()}
+    source = read_transactions(spark, odd)
+    assert [r["column_name"] for r in sorted(report.values(), key=lambda r: r["position"])] == FEATURE_TABLE_COLUMNS
+    assert {(r["n_rows"], r["n_source_rows"]) for r in report.values()} == {(source.count(),) * 2}
+    nulls = source.agg(*(F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in TRANSACTION_COLUMNS)).first()
+    assert all(report[c]["n_null"] == nulls[c] for c in TRANSACTION_COLUMNS)
+
+
 def test_older_file_arriving_after_compaction_does_not_win(spark):
     job = LandingUpsert(spark, tempfile.mkdtemp(prefix="late-file-"), compact_every=1)
     for epoch, (name, amt) in enumerate([("d/b.csv", "2"), ("d/a.csv", "1")]):
@@ -255,7 +309,8 @@ def test_refresh_keeps_earlier_drops_and_rows_without_a_card(spark, sf0001):
         incremental.refresh_feature_transactions(spark, folder, root)
         seen = seen.unionByName(land.loaded_rows(read_landing(spark, folder)).select(*TRANSACTION_COLUMNS))
         seen = spark.createDataFrame(seen.collect(), TRANSACTION_SCHEMA)
-    stored = StoredTable(spark, f"{root}/feature_transactions").read()
+    incremental.refresh_feature_transactions(spark, folder, root)  # the same drop again
+    stored = StoredTable(spark, f"{root}/feature_transactions").read().select(*FEATURE_TABLE_COLUMNS)
     assert_same_rows(stored.toPandas(), feat.build_features(seen).toPandas(), rel=1e-9)
 
 
