@@ -2,16 +2,17 @@
 
 A folder is read into the same ``(file_name, line_no, line)`` shape as a landing
 table, so file selection, header handling and the malformed-line rules are
-shared with :mod:`fraudlens.sources.landing`. Each file is read whole by one
-task (``wholetext``) so its lines keep their numbers; files are the unit of a
-drop, and many files are read in parallel.
+shared with :mod:`fraudlens.sources.landing`. Large files are read in several
+blocks at once: each task numbers the lines of its own blocks, and the line
+counts of a file's earlier blocks give the rest of the number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fraudlens.session import materialize
 from fraudlens.sources.landing import CUSTOMER_FILE
 
 
@@ -36,13 +37,15 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the folder's transaction files: ``file_name`` (parent/name), 1-based ``line_no``, ``line``.
 
     A final line feed does not start an extra line; carriage returns stay, as in
-    the landing table, and are removed by the parser.
+    the landing table, and are removed by the parser. An empty file has no lines.
     """
-    paths = transaction_file_paths(spark, folder)
-    whole = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("__path"), F.col("value").alias("__text"))
-    parts = F.split(F.col("__path"), "/")
+    text = spark.read.text(transaction_file_paths(spark, folder), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
+    placed = materialize(text.withColumn("place", F.monotonically_increasing_id()))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("path", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    parts = F.split("path", "/")
     file_name = F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1))
-    text = F.regexp_replace(F.col("__text"), "\n$", "")
-    lines = whole.select(file_name.alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return placed.join(blocks, ["path", "block"]).select(
+        file_name.alias("file_name"), (F.col("place") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")

@@ -182,6 +182,29 @@ def test_csv_folder_loads_like_the_landing_table(spark):
     assert str(renamed.schema["trans_date_trans_time"].dataType) == "TimestampNTZType()"
 
 
+def test_large_files_are_read_in_blocks_with_right_line_numbers(spark):
+    from fraudlens.sources.csv_files import folder_lines
+    folder = os.path.join(tempfile.mkdtemp(prefix="large-drop-"), "drop")
+    os.makedirs(folder)
+    rng, expected = random.Random(4), {}
+    for name, n in (("a.csv", 9000), ("b.csv", 1), ("c.csv", 4000), ("d.csv", 0)):
+        lines = ["é" * rng.randrange(60) + ("\r" if i % 3 else "") for i in range(n)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n" * (name != "c.csv" and n > 0))
+        expected |= {(f"drop/{name}", i): line for i, line in enumerate(lines, 1)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        rows = folder_lines(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+        assert spark.read.text(f"{folder}/a.csv").rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r["file_name"], r["line_no"]): r["line"] for r in rows}
+    if expected["drop/c.csv", 4000] == "":  # without a final line feed an empty last line is none
+        del expected["drop/c.csv", 4000]
+    assert got == expected and len(rows) == len(expected)
+
+
 def test_narrow_integers_applies_widths(spark):
     from fraudlens.operators.prepare import narrow_integers
     from fraudlens.operators.profiling import narrow_integer_columns
