@@ -132,8 +132,13 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The given pairs ``a, b`` that are similar enough, judged on whole texts."""
-    left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
+    """The given pairs ``a, b`` that are similar enough, judged on whole texts.
+
+    The texts of the pairs are picked out first. Spark broadcasts the written ids if they are few, so that no other text moves.
+    """
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "paired")
+    own = stored(texts.join(paired, F.col("doc_id") == F.col("node"), "left_semi"), "paired-texts")
+    left, right = own.toDF("a", "text_a"), own.toDF("b", "text_b")
     return stored(pairs.join(left, "a").join(right, "b").mapInArrow(_confirm, "a long, b long"), "links")
 
 
@@ -186,7 +191,6 @@ def _group(meetings: DataFrame, texts: DataFrame) -> DataFrame:
     their sketches or the sizes of their sets rule out a link.
     """
     known = meetings.select("node").distinct()
-    texts = stored(texts.hint("merge").join(known, F.col("doc_id") == F.col("node"), "left_semi"), "met-texts")
     roots = stored(known.withColumn("root", F.col("node")), "roots")
     tried, turn = None, 0
     while True:
