@@ -110,13 +110,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).cast("binary").alias("text"))
     schema = f"row_id long, n_words long, spans {SPANS}, items array<long>"
-    scans = [texts.mapInArrow(_scanner(b, width), schema) for b in _blocks(benchmark, item_col, "text", width)]
-    if len(scans) == 1:
-        return scans[0].withColumnRenamed("row_id", "doc_id")
-    merged = reduce(DataFrame.unionByName, (stored(s, "benchmark-scan") for s in scans))
-    return merged.groupBy(F.col("row_id").alias("doc_id"), "n_words").agg(
+    blocks = list(_blocks(benchmark, item_col, "text", width))
+    if len(blocks) == 1:
+        return texts.mapInArrow(_scanner(blocks[0], width), schema).withColumnRenamed("row_id", "doc_id")
+    # Each row has a number of its own while the blocks' results are put together, since ids may repeat or be missing.
+    keyed = stored(texts.select(F.monotonically_increasing_id().alias("key"), "row_id", "text"), "numbered-texts")
+    scans = [stored(keyed.select(F.col("key").alias("row_id"), "text").mapInArrow(_scanner(b, width), schema), "benchmark-scan") for b in blocks]
+    merged = reduce(DataFrame.unionByName, scans).groupBy(F.col("row_id").alias("key"), "n_words").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return keyed.select("key", F.col("row_id").alias("doc_id")).join(merged, "key").drop("key")
 
 
 def count_hit_words(spans: Column) -> Column:
