@@ -17,11 +17,11 @@ from collections.abc import Iterable, Sequence
 from typing import Union
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudlens.session import materialize, ship_package
+from fraudlens.session import materialize
 
 ColumnLike = Union[str, Column]
 
@@ -158,34 +158,19 @@ def running_sums(df: DataFrame, order: Sequence[ColumnLike], sums: dict[str, str
     """Inclusive running totals of long columns in ``order``, restarting at each group; and group totals.
 
     ``sums`` maps an output name to an input column. With ``groups``, rows are
-    sorted by the groups first and each total counts only its own group. Each
-    partition accumulates its own slice with NumPy over Arrow batches; one small
-    job then collects, per (partition, group) segment, its first position and
-    its totals, from which the driver derives every offset.
+    sorted by the groups first and each total counts only its own group. Every
+    range of the order is a window of its own; one small job collects, per
+    (range, group) segment, its first position and its totals, from which the
+    driver derives every offset.
     """
-    ship_package(df.sparkSession)
-    ordered = sort_into_ranges(df, [F.col(g) for g in groups] + _cols(order), num_partitions)
-    out_fields = list(ordered.schema.fields) + [T.StructField(_PART, T.LongType(), False)] + [
-        T.StructField(name, T.LongType(), True) for name in sums]
-    out_schema = T.StructType(out_fields)
-    sum_items = list(sums.items())
-
-    def accumulate(batches):
-        carry = {name: 0 for name, _ in sum_items}
-        for pdf in batches:
-            pdf[_PART] = pdf[_MID] // (1 << 33)
-            for name, src in sum_items:
-                values = pdf[src].fillna(0).astype("int64")
-                cum = values.cumsum() + carry[name]
-                if len(cum):
-                    carry[name] = int(cum.iloc[-1])
-                pdf[name] = cum.astype("int64")
-            yield pdf
-
-    local = materialize(ordered.mapInPandas(accumulate, out_schema))
-    stats = local.groupBy(_PART, *groups).agg(
+    ordered = sort_into_ranges(df, [F.col(g) for g in groups] + _cols(order), num_partitions) \
+        .withColumn(_PART, F.shiftright(F.col(_MID), 33))
+    values = {name: F.coalesce(F.col(src).cast("long"), F.lit(0)) for name, src in sums.items()}
+    stats = ordered.groupBy(_PART, *groups).agg(
         F.min(F.col(_MID).bitwiseAND(F.lit(_LOW_BITS))).alias("__first"),
-        *[F.sum(F.coalesce(F.col(src).cast("long"), F.lit(0))).alias(name) for name, src in sum_items]).collect()
+        *[F.sum(value).alias(name) for name, value in values.items()]).collect()
+    upto = Window.partitionBy(_PART).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
+    local = ordered.withColumns({name: F.sum(value).over(upto) for name, value in values.items()})
     segments = sorted(stats, key=lambda r: (r[_PART], r["__first"]))
     part_offset: dict[str, dict[int, int]] = {name: {} for name in sums}
     group_offset: dict[tuple, dict[str, int]] = {}

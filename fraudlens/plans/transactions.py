@@ -17,7 +17,7 @@ from fraudlens.operators import features as feat
 from fraudlens.operators import profiling as prof
 from fraudlens.operators import splits
 from fraudlens.schema import INTEGER_COLUMNS, LABEL, MODEL_FEATURES, TRANSACTION_COLUMNS
-from fraudlens.session import warehouse_dir
+from fraudlens.session import materialize, warehouse_dir
 from fraudlens.sources.store import StoredTable
 from fraudlens.sources.tables import read_transactions
 
@@ -247,11 +247,11 @@ def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> Data
 def density_by_label(spark: SparkSession, data_dir: str, grid: int = 200) -> DataFrame:
     """Kernel density curves per label of the log ratio, log gap, 24-hour count and category count."""
     features = feature_table(spark, data_dir)
-    logs = features.select(
+    logs = materialize(features.select(  # read twice: for the groups' ranges and for the curves
         "is_fraud", "tx_in_last_24h", "category_tx_count",
         scalars.log1p_or_zero("amt_ratio_to_avg").alias("log_amt_ratio"),
         scalars.log1p_or_zero("time_since_last_tx_sec").alias("log_time_since_last"),
-    )
+    ))
     values = prof.long_values(prof.labelled(logs), DENSITY_COLUMNS, keep=["is_fraud"])
     return prof.density_by_label(values, grid)
 
