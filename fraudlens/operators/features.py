@@ -176,9 +176,12 @@ def sliced_window_features(df: DataFrame, slice_seconds: int = SLICE_SECONDS, ca
     return windows_with_carry(rows, totals, categories, [card, SLICE])
 
 
-def _departures(rows: DataFrame, keys: Sequence[str], role: int, span: int, *columns: str) -> DataFrame:
-    """For every row a narrow one at the first second at which it is no longer within ``span``."""
-    return rows.select(*keys, "amt", *columns, (F.col(SEC) + F.lit(span + 1)).alias(SEC), F.lit(role).alias(ROLE))
+def _with_departures(rows: DataFrame) -> DataFrame:
+    """Every row, and again at the first second at which it is no longer within each trailing span."""
+    events = F.array(*(F.struct(role.alias("role"), F.lit(shift).alias("shift")) for role, shift in (
+        (F.col(ROLE), 0), (F.lit(LEFT_WEEK), WEEK + 1), (F.lit(LEFT_DAY), DAY + 1), (F.lit(LEFT_HOUR), HOUR + 1))))
+    return rows.withColumn("__event", F.explode(events)) \
+        .withColumns({SEC: F.col(SEC) + F.col("__event.shift"), ROLE: F.col("__event.role")}).drop("__event")
 
 
 def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame, keys: list[str]) -> DataFrame:
@@ -189,9 +192,7 @@ def windows_with_carry(rows: DataFrame, totals: DataFrame, categories: DataFrame
     ``categories`` the row count per ``keys`` and category (``__c_cat``). Only
     REAL rows are returned.
     """
-    left = [_departures(rows, keys, LEFT_WEEK, WEEK), _departures(rows, keys, LEFT_DAY, DAY), _departures(rows, keys, LEFT_HOUR, HOUR, "merchant")]
-    for extra in (totals, categories, *left):
-        rows = rows.unionByName(extra, allowMissingColumns=True)
+    rows = _with_departures(rows).unionByName(totals, allowMissingColumns=True).unionByName(categories, allowMissingColumns=True)
     role = F.col(ROLE)
     counted = role >= F.lit(HALO)
     units = F.round(F.col("amt") * UNITS).cast("long")
