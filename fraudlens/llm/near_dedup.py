@@ -12,6 +12,10 @@ Stars find most links cheaply, but can miss some. An exact join then finds every
 The shingles of all sets are put in one order, rare ones first. Two sets that are similar enough must share one of
 their first shingles in that order, so only sets that do, and that are in different groups, are compared.
 
+Parities of the sets tell most of those pairs apart without their texts: bit k says whether an odd number of a set's
+hashes fall into cell k. Every bit in which two sets differ needs a shingle that only one of them has, so sets that
+differ in too many bits cannot be similar enough. This never rules out a link.
+
 Documents with equal sets are one node throughout, so any number of copies costs no pairs.
 """
 
@@ -42,6 +46,9 @@ SKETCH_BITS = 4
 LEAST_AGREEING = 74
 #: Sets smaller than this fill too few positions for such an estimate; their short texts are compared at once.
 SKETCHED_SIZE = 16
+#: Cells of the parities of a set. Unrelated sets differ in about half of them, which rules out a link up to about 800
+#: shingles each.
+PARITY_CELLS = 512
 #: About how many documents are read to learn which shingles are common, and how many of those are kept. They only decide
 #: how many pairs are compared; any order of shingles finds the same links.
 SAMPLED_DOCUMENTS = 10_000
@@ -100,22 +107,35 @@ def _sketches_agree(a: str, b: str) -> Column:
     return sum((F.bit_count(d) for d in differing), F.lit(0)) <= POSITIONS - LEAST_AGREEING
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each cell of hashes whether the set has an odd number there, 64 cells to a number."""
+    odd = np.bincount((shingles % np.uint64(PARITY_CELLS)).astype(np.int64), minlength=PARITY_CELLS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _parities_allow(size_a: str, size_b: str, odd_a: str, odd_b: str) -> Column:
+    """False only if the parities of two sets are known and rule out that they are similar enough."""
+    differing = sum((F.bit_count(F.col(odd_a)[k].bitwiseXOR(F.col(odd_b)[k])) for k in range(PARITY_CELLS // 64)), F.lit(0))
+    return F.coalesce((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(size_a) + F.col(size_b)), F.lit(True))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document the size of its shingle set, a digest of the set, its band hashes and its sketch."""
+    """Per document the size of its shingle set, a digest of the set, its band hashes, its sketch and its parities."""
     import hashlib
 
     for batch in batches:
-        sizes, digests, banded, sketches = [], [], [], []
+        sizes, digests, banded, sketches, odd = [], [], [], [], []
         for found in shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS):
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
             positions = signature(found) if len(found) else None
             banded.append(None if positions is None else bands(positions).view(np.int64))
             sketches.append(None if positions is None else sketch(positions))
+            odd.append(parities(found))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(banded, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+             pa.array(banded, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "digest", "bands", "sketch", "odd"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,8 +269,8 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray)
     return shingles[:n + 1 + -PERCENT * n // 100], n + 1 + -2 * PERCENT * n // (100 + PERCENT)
 
 
-def _links_between(roots: DataFrame, texts: DataFrame) -> DataFrame:
-    """All links ``a, b`` between nodes of different groups, given the ``node, root`` of every node."""
+def _links_between(roots: DataFrame, texts: DataFrame, odd: DataFrame) -> DataFrame:
+    """All links ``a, b`` between nodes of different groups, given ``node, root`` and ``node, size, odd`` of every node."""
     common, counts = _common_shingles(texts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,20 +290,21 @@ def _links_between(roots: DataFrame, texts: DataFrame) -> DataFrame:
                     .withColumn("few", F.col("place") < F.col("few")), "first-shingles")
     mixed = stored(placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("few").alias("few"))
                    .where("low != high AND few").select("shingle"), "mixed-shingles")
-    met = stored(placed.join(mixed, "shingle"), "met-shingles")
-    small, large = met.where("few").drop("few").toDF("shingle", "a", "ra", "na", "pa"), met.drop("few").toDF("shingle", "b", "rb", "nb", "pb")
+    met = stored(placed.join(mixed, "shingle").join(odd, ["node", "size"]).select("shingle", "node", "root", "size", "odd", "place", "few"), "met-shingles")
+    small = met.where("few").drop("few").toDF("shingle", "a", "ra", "na", "odd_a", "pa")
+    large = met.drop("few").toDF("shingle", "b", "rb", "nb", "odd_b", "pb")
     sizes_agree = (F.col("na") <= F.col("nb")) & (100 * F.col("na") >= PERCENT * F.col("nb"))
     # At the first shingle that two sets share, what follows must still hold enough for a link.
     may_link = (100 + PERCENT) * F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= PERCENT * (F.col("na") + F.col("nb"))
-    pairs = small.join(large, "shingle").where((F.col("ra") != F.col("rb")) & sizes_agree & may_link) \
+    pairs = small.join(large, "shingle").where((F.col("ra") != F.col("rb")) & sizes_agree & may_link & _parities_allow("na", "nb", "odd_a", "odd_b")) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return _links(stored(pairs, "pairs"), texts)
 
 
-def _complete(roots: DataFrame, texts: DataFrame) -> DataFrame:
+def _complete(roots: DataFrame, texts: DataFrame, odd: DataFrame) -> DataFrame:
     """``node, root`` after all links that are left between groups were followed."""
     left, right = roots.toDF("a", "ra"), roots.toDF("b", "rb")
-    between = stored(_links_between(roots, texts).join(left, "a").join(right, "b")
+    between = stored(_links_between(roots, texts, odd).join(left, "a").join(right, "b")
                      .select(F.col("ra").alias("a"), F.col("rb").alias("b")), "links")
     return roots if between.isEmpty() else merge_roots(roots, smallest_reachable(between))
 
@@ -299,16 +320,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    rows = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"), "sketches")
+    rows = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, odd array<long>"),
+                  "sketches")
     equal = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     sketches = equal.groupBy(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).agg(F.max("sketch").alias("sketch"))
+    # Different texts may share an id and a size; then neither's parities can speak for both.
+    odd = equal.groupBy(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")) \
+        .agg(F.when(F.min("odd") == F.max("odd"), F.max("odd")).alias("odd"))
     nodes = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     placed = stored(equal.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
                             F.explode(F.array_distinct("bands")).alias("band")), "bands")
     starred = _group(_meetings(placed, sketches), texts)
     roots = _complete(stored(nodes.select("node").distinct().join(starred, "node", "left")
-                             .select("node", F.coalesce("root", "node").alias("root")), "roots"), texts)
+                             .select("node", F.coalesce("root", "node").alias("root")), "roots"), texts, odd)
     named = equal.select("doc_id", "digest").join(nodes, "digest").join(roots, "node") \
         .select(F.col("doc_id").alias("_id"), F.col("root").alias("component_id")).distinct()
     return rows.select("doc_id", "n_shingles").join(stored(named, "groups"), F.col("doc_id") == F.col("_id"), "left") \
