@@ -14,7 +14,8 @@ their first shingles in that order, so only sets that do, and that are in differ
 
 Parities of the sets tell most of those pairs apart without their texts: bit k says whether an odd number of a set's
 hashes fall into cell k. Every bit in which two sets differ needs a shingle that only one of them has, so sets that
-differ in too many bits cannot be similar enough. This never rules out a link.
+differ in too many bits cannot be similar enough. This never rules out a link. Few cells travel with every shingle; the
+pairs that are left are told apart by as many cells as large sets need.
 
 Documents with equal sets are one node throughout, so any number of copies costs no pairs.
 """
@@ -26,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.tables import read_table, stored
@@ -107,24 +108,41 @@ def _sketches_agree(a: str, b: str) -> Column:
     return sum((F.bit_count(d) for d in differing), F.lit(0)) <= POSITIONS - LEAST_AGREEING
 
 
-def parities(shingles: np.ndarray) -> np.ndarray:
+def parities(shingles: np.ndarray, cells: int = PARITY_CELLS) -> np.ndarray:
     """For each cell of hashes whether the set has an odd number there, 64 cells to a number."""
-    odd = np.bincount((shingles % np.uint64(PARITY_CELLS)).astype(np.int64), minlength=PARITY_CELLS) & 1
+    odd = np.bincount((shingles % np.uint64(cells)).astype(np.int64), minlength=cells) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_parities(shingles: np.ndarray) -> np.ndarray:
+    """The parities of a set in at least twice as many cells as it has shingles, a power of two."""
+    return parities(shingles, max(PARITY_CELLS, 1 << (2 * len(shingles) - 1).bit_length()))
+
+
 def _parities_allow(size_a: str, size_b: str, odd_a: str, odd_b: str) -> Column:
     """False only if the parities of two sets are known and rule out that they are similar enough."""
     differing = sum((F.bit_count(F.col(odd_a)[k].bitwiseXOR(F.col(odd_b)[k])) for k in range(PARITY_CELLS // 64)), F.lit(0))
     return F.coalesce((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(size_a) + F.col(size_b)), F.lit(True))
 
 
+def _wide_parities_allow(size_a: str, size_b: str, wide_a: str, wide_b: str) -> Column:
+    """The same for wide parities. Sets of similar size have equally many cells, or one has twice as many, which are then halved."""
+    def halved(long: Column, short: Column) -> Column:
+        n = F.size(short)
+        return F.when(F.size(long) <= n, long).otherwise(F.zip_with(F.slice(long, 1, n), F.slice(long, n + 1, n), Column.bitwiseXOR))
+
+    a, b = F.col(wide_a), F.col(wide_b)
+    unequal = F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(unequal, F.lit(0), lambda total, n: total + n)
+    return F.coalesce((100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(size_a) + F.col(size_b)), F.lit(True))
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document the size of its shingle set, a digest of the set, its band hashes, its sketch and its parities."""
     import hashlib
 
     for batch in batches:
-        sizes, digests, banded, sketches, odd = [], [], [], [], []
+        sizes, digests, banded, sketches, odd, wide = [], [], [], [], [], []
         for found in shingle_sets(batch.column("text").to_pylist(), SHINGLE_WORDS):
             sizes.append(len(found))
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
@@ -132,10 +150,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             banded.append(None if positions is None else bands(positions).view(np.int64))
             sketches.append(None if positions is None else sketch(positions))
             odd.append(parities(found))
+            wide.append(wide_parities(found))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(banded, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())), pa.array(odd, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "digest", "bands", "sketch", "odd"])
+             *(pa.array(column, pa.list_(pa.int64())) for column in (banded, sketches, odd, wide))],
+            names=["doc_id", "n_shingles", "digest", "bands", "sketch", "odd", "wide"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +289,7 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray)
 
 
 def _links_between(roots: DataFrame, texts: DataFrame, odd: DataFrame) -> DataFrame:
-    """All links ``a, b`` between nodes of different groups, given ``node, root`` and ``node, size, odd`` of every node."""
+    """All links ``a, b`` between nodes of different groups, given ``node, root`` and ``node, size, odd, wide`` of every node."""
     common, counts = _common_shingles(texts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,20 +304,29 @@ def _links_between(roots: DataFrame, texts: DataFrame, odd: DataFrame) -> DataFr
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(against_larger, pa.int64())],
                 names=["node", "size", "firsts", "few"])
 
-    placed = stored(texts.mapInArrow(describe, "node long, size long, firsts array<long>, few long").join(roots, "node")
-                    .select("node", "root", "size", "few", F.posexplode("firsts").alias("place", "shingle"))
-                    .withColumn("few", F.col("place") < F.col("few")), "first-shingles")
-    mixed = stored(placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("few").alias("few"))
-                   .where("low != high AND few").select("shingle"), "mixed-shingles")
-    met = stored(placed.join(mixed, "shingle").join(odd, ["node", "size"]).select("shingle", "node", "root", "size", "odd", "place", "few"), "met-shingles")
-    small = met.where("few").drop("few").toDF("shingle", "a", "ra", "na", "odd_a", "pa")
-    large = met.drop("few").toDF("shingle", "b", "rb", "nb", "odd_b", "pb")
+    placed = texts.mapInArrow(describe, "node long, size long, firsts array<long>, few long").join(roots, "node") \
+        .select("node", "root", "size", "few", F.posexplode("firsts").alias("place", "shingle")) \
+        .withColumn("few", F.col("place") < F.col("few"))
+    # Each first shingle moves once, and only those that different groups share are kept. The shingles of one passage are
+    # mostly shared by the same sets, which then meet once and not once for every shingle.
+    sharing = Window.partitionBy("shingle")
+    shared = placed.select("node", "root", "size", "few", "place", F.min("root").over(sharing).alias("low"), F.max("root").over(sharing).alias("high"),
+                           F.max("few").over(sharing).alias("any_few"), F.bit_xor(F.xxhash64("node", "size")).over(sharing).alias("company")) \
+        .where("low != high AND any_few")
+    met = stored(shared.groupBy("company", "node", "root", "size").agg(F.min("place").alias("place"), F.max("few").alias("few"))
+                 .join(odd.drop("wide"), ["node", "size"]).select("company", "node", "root", "size", "odd", "place", "few"), "met-sets")
+    small = met.where("few").drop("few").toDF("company", "a", "ra", "na", "odd_a", "pa")
+    large = met.drop("few").toDF("company", "b", "rb", "nb", "odd_b", "pb")
     sizes_agree = (F.col("na") <= F.col("nb")) & (100 * F.col("na") >= PERCENT * F.col("nb"))
     # At the first shingle that two sets share, what follows must still hold enough for a link.
     may_link = (100 + PERCENT) * F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")) >= PERCENT * (F.col("na") + F.col("nb"))
-    pairs = small.join(large, "shingle").where((F.col("ra") != F.col("rb")) & sizes_agree & may_link & _parities_allow("na", "nb", "odd_a", "odd_b")) \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return _links(stored(pairs, "pairs"), texts)
+    pairs = stored(small.join(large, "company")
+                   .where((F.col("ra") != F.col("rb")) & sizes_agree & may_link & _parities_allow("na", "nb", "odd_a", "odd_b"))
+                   .select("a", "na", "b", "nb").distinct(), "pairs")
+    wide = odd.drop("odd")
+    alike = pairs.join(wide.toDF("a", "na", "wide_a"), ["a", "na"]).join(wide.toDF("b", "nb", "wide_b"), ["b", "nb"]) \
+        .where(_wide_parities_allow("na", "nb", "wide_a", "wide_b"))
+    return _links(stored(alike.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "alike-pairs"), texts)
 
 
 def _complete(roots: DataFrame, texts: DataFrame, odd: DataFrame) -> DataFrame:
@@ -320,13 +348,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    rows = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, odd array<long>"),
+    rows = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>, odd array<long>, "
+                                              "wide array<long>"),
                   "sketches")
     equal = rows.where("digest IS NOT NULL AND doc_id IS NOT NULL")
     sketches = equal.groupBy(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")).agg(F.max("sketch").alias("sketch"))
     # Different texts may share an id and a size; then neither's parities can speak for both.
     odd = equal.groupBy(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size")) \
-        .agg(F.when(F.min("odd") == F.max("odd"), F.max("odd")).alias("odd"))
+        .agg(*(F.when(F.min(c) == F.max(c), F.max(c)).alias(c) for c in ("odd", "wide")))
     nodes = stored(equal.groupBy("digest").agg(F.min("doc_id").alias("node")), "equal-sets")
     placed = stored(equal.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"),
