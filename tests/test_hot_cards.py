@@ -54,3 +54,10 @@ def test_trailing_spans_of_a_busy_card_take_one_step_a_row(spark, sf0001):
     built = feat.build_features(busy).where("trans_ts >= '2023-11-23'").agg(
         F.min("tx_in_last_7d"), F.max("tx_in_last_7d"), F.min("avg_amt_in_last_7d"), F.max("avg_amt_in_last_7d")).first()
     assert tuple(built) == (n // 3 + 1, n // 3 + 1, 0.1, 0.1)
+
+
+def test_a_hot_card_sorts_each_row_once_a_window(spark, sf0001):
+    """Trailing spans need no further copies of the rows: each slice holds its own rows and its week of halo rows."""
+    tx = read_transactions(spark, sf0001)
+    plan = feat.build_features(tx, hot_card_rows=20)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
