@@ -56,6 +56,19 @@ def test_trailing_spans_of_a_busy_card_take_one_step_a_row(spark, sf0001):
     assert tuple(built) == (n // 3 + 1, n // 3 + 1, 0.1, 0.1)
 
 
+def test_restated_hot_cards_match_a_full_build(spark, sf001):
+    """A busy card's restatement is split into time slices too, and reads only the totals of the slices before its cutoff."""
+    tx = read_transactions(spark, sf001)
+    late = F.col("trans_date") >= tx.agg(F.percentile("unix_time", 0.9).alias("t")) \
+        .select(F.date_format(F.timestamp_seconds("t"), "yyyy-MM-dd")).first()[0]
+    resent = tx.where(late & (F.crc32("trans_num") % 3 == 0))
+    history = tx.where(~late | (F.crc32("trans_num") % 3 != 0))
+    restated = feat.restate_features(history, resent, hot_card_rows=100, slice_seconds=9 * feat.DAY)
+    full = feat.build_features(history.unionByName(resent), hot_card_rows=None)
+    merged = feat.merge_restated(feat.build_features(history, hot_card_rows=None), restated, feat.new_row_cutoffs(resent))
+    assert_same_rows(merged.toPandas(), full.toPandas(), rel=1e-9, abs_tol=1e-7)
+
+
 def test_a_hot_card_sorts_each_row_once_a_window(spark, sf0001):
     """Trailing spans need no further copies of the rows: each slice holds its own rows and its week of halo rows."""
     tx = read_transactions(spark, sf0001)
