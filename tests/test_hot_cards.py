@@ -38,6 +38,16 @@ def test_rows_without_a_card_number_can_be_sliced(spark, sf0001):
     assert_same_rows(sliced, plain, rel=1e-9, abs_tol=1e-7)
 
 
+@pytest.mark.parametrize("threshold", [None, 100])
+def test_columns_of_one_row_can_be_added_after_the_windows(spark, sf0001, monkeypatch, threshold):
+    tx, given, row_features = read_transactions(spark, sf0001), [], feat.row_features
+    expected = feat.build_features(tx, hot_card_rows=threshold).toPandas()
+    monkeypatch.setattr(feat, "row_features", lambda df: given.append(df.columns) or row_features(df))
+    built = feat.build_features(tx, hot_card_rows=threshold, keep_all=True).toPandas()
+    assert given and all("category_tx_count" in columns for columns in given)
+    assert_same_rows(built, expected, rel=1e-9, abs_tol=1e-7)
+
+
 def test_slices_shorter_than_a_week_are_rejected(spark, sf0001):
     tx = read_transactions(spark, sf0001)
     with pytest.raises(ValueError):
